@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.events import table_events
+from tidemark.functions.coords import before
+from tidemark.operators.events import bounded_broadcast, table_events
+from tidemark.operators.history import move_chains, versions
 from tidemark.operators.replay import ReplayResult, replay
-from tidemark.plans.shapes import MEMBERS, RENTALS, SHAPES
+from tidemark.plans.shapes import MEMBERS, SHAPES
+from tidemark.sources.sinks import publish_version, work_folder, write_table
 from tidemark.sources.tables import Tables
 
 
@@ -67,25 +70,264 @@ def replay_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def _cuts(spark: SparkSession, folder: str, tbl: str, seq_offset: int) -> DataFrame:
+    """Per source: the cut ``(snapshot_seq + seq_offset, 4)`` of table ``tbl``."""
+    cat = Tables(spark, folder).table_catalog
+    return cat.where(F.col("tbl") == tbl).select(
+        "source",
+        (F.col("snapshot_seq") + seq_offset).alias("_cs"),
+        F.lit(4).cast("bigint").alias("_cp"),
+    )
+
+
+def replay_as_of(spark: SparkSession, folder: str, tbl: str, cuts: DataFrame) -> ReplayResult:
+    """Replay only the events strictly before each source's cut ``(_cs, _cp)``."""
+    t = Tables(spark, folder)
+    log = (
+        t.row_changes.join(bounded_broadcast(cuts), "source")
+        .where(before(F.col("log_seq"), F.col("log_pos"), F.col("_cs"), F.col("_cp")))
+        .drop("_cs", "_cp")
+    )
+    return replay_table(spark, folder, tbl, log=log)
+
+
 def replica_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Members as they stood at a per-source cut, ``(snapshot_seq + 14, 4)``."""
+    return replay_as_of(spark, folder, "members", _cuts(spark, folder, "members", 14)).rows
+
+
+def net_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Net effect on members between ``(snapshot_seq + 8, 4)`` and
+    ``(snapshot_seq + 16, 4)``: one insert, update or delete per changed key."""
+    lo = replay_as_of(spark, folder, "members", _cuts(spark, folder, "members", 8)).rows
+    hi = replay_as_of(spark, folder, "members", _cuts(spark, folder, "members", 16)).rows
+    names = [c for c in MEMBERS.names() if c != "member_id"]
+    lo = lo.withColumn("_lo", F.lit(True))
+    hi = hi.withColumn("_hi", F.lit(True))
+    j = lo.alias("l").join(hi.alias("h"), ["source", "member_id"], "full")
+    differs = F.lit(False)
+    for c in names:
+        differs = differs | ~F.col(f"l.{c}").eqNullSafe(F.col(f"h.{c}"))
+    change = (
+        F.when(F.col("l._lo").isNull(), F.lit("insert"))
+        .when(F.col("h._hi").isNull(), F.lit("delete"))
+        .when(differs, F.lit("update"))
+    )
+    return j.select(
+        "source", "member_id", change.alias("change"), F.col("h.login_count").alias("login_count")
+    ).where(F.col("change").isNotNull())
+
+
+def member_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each member row with the coordinates bounding it."""
+    res = replay_table(spark, folder, "members")
+    v = versions(res, Tables(spark, folder).members, MEMBERS)
+    return v.select(
+        "source", "member_id", "from_seq", "from_pos", "from_idx", "to_seq", "to_pos", "to_idx",
+        "status", "credit", "login_count",
+    )
+
+
+def key_move_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose key changed, followed from first key to final key."""
+    res = replay_table(spark, folder, "members")
+    chains = move_chains(res, MEMBERS, res.rows)
+    return chains.select(
+        "source",
+        F.col("first_k0").cast("bigint").alias("first_id"),
+        F.col("final_k0").cast("bigint").alias("final_id"),
+        "moves",
+        "alive",
+    )
+
+
+def consolidate_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Live members of all sources in one table, each source in its own
+    namespace (its destination schema)."""
+    rows = replay_members(spark, folder)
+    dest = bounded_broadcast(Tables(spark, folder).repl_sources.select("source", "dest_schema"))
+    return rows.join(dest, "source", "left").select(
+        "source", "dest_schema", "member_id", "email", "status", "credit", "login_count"
+    )
+
+
+def sequence_high_water(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum of every auto-increment column over the replayed replica."""
     t = Tables(spark, folder)
-    cuts = t.table_catalog.where(F.col("tbl") == "members").select(
-        "source", (F.col("snapshot_seq") + 14).alias("_cs"), F.lit(4).cast("bigint").alias("_cp")
+    auto = t.column_catalog.where("is_auto_increment").select("source", "tbl", "column_name").distinct().collect()
+    out = None
+    for tbl in sorted({r["tbl"] for r in auto}):
+        if tbl not in SHAPES:
+            continue
+        rows = replay_table(spark, folder, tbl).rows
+        for col in sorted({r["column_name"] for r in auto if r["tbl"] == tbl}):
+            srcs = sorted({r["source"] for r in auto if r["tbl"] == tbl and r["column_name"] == col})
+            wanted = spark.createDataFrame([(s,) for s in srcs], "source string")
+            hw = rows.where(F.col("source").isin(*srcs)).groupBy("source").agg(
+                F.max(F.col(col).cast("bigint")).alias("high_water")
+            )
+            one = wanted.join(hw, "source", "left").select(
+                "source", F.lit(tbl).alias("tbl"), F.lit(col).alias("column_name"), "high_water"
+            )
+            out = one if out is None else out.unionByName(one)
+    return out
+
+
+def orphans_after_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Live rentals whose member reference names no live member of the source."""
+    members = replay_members(spark, folder).select("source", "member_id")
+    rentals = replay_rentals(spark, folder).where(F.col("member_id").isNotNull())
+    return rentals.join(members, ["source", "member_id"], "left_anti").select(
+        "source", "store_id", "rental_no", "member_id"
+    )
+
+
+def _keyed_tables(spark: SparkSession, folder: str) -> list[str]:
+    cat = Tables(spark, folder).table_catalog
+    return sorted(
+        r["tbl"] for r in cat.where(F.size("key_cols") > 0).select("tbl").distinct().collect()
+    )
+
+
+def replay_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay one interleaved log into every registered keyed table, publish
+    the replicas as a new version, and report sizes and event outcomes."""
+    cat = Tables(spark, folder).table_catalog
+    results = {}
+    for tbl in _keyed_tables(spark, folder):
+        if tbl in SHAPES:
+            results[tbl] = replay_table(spark, folder, tbl)
+    doc = publish_version(
+        spark, work_folder(spark, "replicas"), {k: r.rows for k, r in results.items()}, {"job": "replay_all_tables"}
+    )
+    reports = [
+        _report(r, tbl, spark.read.parquet(doc["tables"][tbl]), cat) for tbl, r in results.items()
+    ]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _report(res: ReplayResult, tbl: str, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per registered source of ``tbl``: live rows and event outcomes."""
+    live = rows.groupBy("source").agg(F.count(F.lit(1)).alias("live_rows"))
+    kinds = res.outcomes.groupBy("source").agg(
+        F.count_if(F.col("kind") == "applied").alias("applied"),
+        F.count_if(F.col("kind") == "conflict").alias("conflicts"),
+        F.count_if(F.col("kind") == "no_match").alias("no_match"),
+    )
+    srcs = catalog.where((F.col("tbl") == tbl) & (F.size("key_cols") > 0)).select("source")
+    return srcs.join(live, "source", "left").join(kinds, "source", "left").select(
+        "source",
+        F.lit(tbl).alias("tbl"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("live_rows", "applied", "conflicts", "no_match")],
     )
-    return replay_as_of(spark, folder, "members", cuts).rows
 
 
-def replay_as_of(spark, folder, tbl, cuts: DataFrame) -> ReplayResult:
-    """Replay only events strictly before each source's cut ``(_cs, _cp)``."""
+def replay_staged_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every closed staged batch to the replicas of all keyed tables.
+
+    Conflicting events are quarantined before anything is published; the
+    replicas are published as a new version; the replayed batches are marked
+    with their replay time in a new ledger, with per-batch counters.
+    """
     t = Tables(spark, folder)
-    from tidemark.operators.events import bounded_broadcast
-    from tidemark.functions.coords import before
+    closed = t.batch_ledger.where("processed").select("batch_id")
+    log = t.row_changes.join(closed, "batch_id", "left_semi")
+    root = work_folder(spark, "replay_staged_log")
+    results, conflicts = {}, []
+    for tbl in _keyed_tables(spark, folder):
+        if tbl not in SHAPES:
+            continue
+        res = replay_table(spark, folder, tbl, log=log)
+        results[tbl] = res
+        conflicts.append(res.outcomes.where(F.col("kind") == "conflict").withColumn("tbl", F.lit(tbl)))
+    q = conflicts[0]
+    for c in conflicts[1:]:
+        q = q.unionByName(c)
+    write_table(q.withColumn("quarantined_at", F.current_timestamp()), f"{root}/quarantine", mode="append")
+    doc = publish_version(
+        spark, f"{root}/replicas", {k: r.rows for k, r in results.items()}, {"job": "replay_staged_log"}
+    )
+    reports = [
+        _report(r, tbl, spark.read.parquet(doc["tables"][tbl]), t.table_catalog) for tbl, r in results.items()
+    ]
+    now = F.current_timestamp().cast("timestamp_ntz")
+    marked = t.batch_ledger.withColumn(
+        "replayed_at", F.when(F.col("processed") & ~F.col("replayed"), now).otherwise(F.col("replayed_at"))
+    ).withColumn("replayed", F.col("replayed") | F.col("processed"))
+    write_table(marked, f"{root}/ledger")
+    from tidemark.plans.audit import batch_counters
 
-    log = t.row_changes.join(bounded_broadcast(cuts), "source").where(
-        before(F.col("log_seq"), F.col("log_pos"), F.col("_cs"), F.col("_cp"))
-    ).drop("_cs", "_cp")
-    return replay_table(spark, folder, tbl, log=log)
+    write_table(batch_counters(spark, folder).join(closed, "batch_id", "left_semi"), f"{root}/batch_counters")
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out.select("source", "tbl", "live_rows", "conflicts")
+
+
+def sync_tables(
+    spark: SparkSession,
+    folder: str,
+    source: str = "shop_us",
+    tables: tuple[str, ...] = ("rentals", "no_such_table"),
+    seq_offset: int = 12,
+) -> DataFrame:
+    """Reload named tables of one source at a newer coordinate, purge their
+    staged events before it, move their snapshot coordinate, and replay on.
+
+    Returns the final rows of the reloaded tables of that source. Unknown
+    table names are skipped and reported with the key check of each
+    reloaded table.
+    """
+    t = Tables(spark, folder)
+    root = work_folder(spark, "sync_tables")
+    cat = t.table_catalog
+    known = {r["tbl"] for r in cat.where(F.col("source") == source).select("tbl").collect()}
+    reload = [x for x in tables if x in known and x in SHAPES]
+    skipped = [x for x in tables if x not in known]
+    outs, report = [], []
+    for tbl in reload:
+        shape = SHAPES[tbl]
+        cut = _cuts(spark, folder, tbl, seq_offset).where(F.col("source") == source)
+        c = cut.first()
+        cs, cp = c["_cs"], c["_cp"]
+        # Stand-in reload: the source's table as it stood at the cut.
+        snap = replay_as_of(spark, folder, tbl, cut).rows.where(F.col("source") == source)
+        snap = write_table(snap, f"{root}/snapshot/{tbl}")
+        # Registry: the table's snapshot coordinate moves to the cut.
+        is_t = (F.col("source") == source) & (F.col("tbl") == tbl)
+        reg = write_table(
+            cat.withColumn("snapshot_seq", F.when(is_t, F.lit(cs)).otherwise(F.col("snapshot_seq")))
+            .withColumn("snapshot_pos", F.when(is_t, F.lit(cp)).otherwise(F.col("snapshot_pos"))),
+            f"{root}/registry/{tbl}",
+        )
+        # Purge this source's staged events of the table before the cut.
+        stale = (
+            (F.col("source") == source)
+            & (F.col("tbl") == tbl)
+            & before(F.col("log_seq"), F.col("log_pos"), F.lit(cs), F.lit(cp))
+        )
+        log = write_table(t.row_changes.where(~F.coalesce(stale, F.lit(False))), f"{root}/staged_log/{tbl}", partition_by=["source"])
+        key_dups = (
+            snap.groupBy(*shape.key).count().where(F.col("count") > 1).count()
+        )
+        report.append((tbl, key_dups))
+        events = table_events(log.where(F.col("source") == source), reg, tbl)
+        res = replay(snap, events, shape)
+        outs.append(res.rows)
+    write_table(
+        spark.createDataFrame(
+            [(source, x, "reloaded", k) for x, k in report] + [(source, x, "skipped_unknown", None) for x in skipped],
+            "source string, tbl string, action string, key_violations bigint",
+        ),
+        f"{root}/report",
+    )
+    out = outs[0]
+    for o in outs[1:]:
+        out = out.unionByName(o, allowMissingColumns=True)
+    return out
 
 
 __all__ = [
@@ -94,6 +336,13 @@ __all__ = [
     "replay_upsert_members",
     "replay_conflicts",
     "replica_as_of",
-    "MEMBERS",
-    "RENTALS",
+    "net_changes",
+    "member_history",
+    "key_move_chains",
+    "consolidate_members",
+    "sequence_high_water",
+    "orphans_after_replay",
+    "replay_all_tables",
+    "replay_staged_log",
+    "sync_tables",
 ]
