@@ -77,6 +77,8 @@ class ReplayResult:
     outcomes  one row per event: ``kind`` applied / conflict / no_match and
               ``key_text`` (before key, after key for inserts).
     rounds    fixpoint rounds the key moves needed.
+    extra     ``winners``: per touched key, the last effective touch (role,
+              image and coordinate).
     """
 
     rows: DataFrame
@@ -312,10 +314,11 @@ def replay(
         .groupBy(*part)
         .agg(
             F.max_by(
-                F.struct("role", "image"), F.struct("log_seq", "log_pos", "row_idx")
+                F.struct("role", "image", "log_seq", "log_pos", "row_idx"),
+                F.struct("log_seq", "log_pos", "row_idx"),
             ).alias("_w")
         )
-        .select(*part, "_w.role", "_w.image")
+        .select(*part, "_w.role", "_w.image", "_w.log_seq", "_w.log_pos", "_w.row_idx")
     )
     kept = brows.join(last.select(*part), part, "left_anti").select("source", *shape.names())
     asserted = _parse_rows(last.where(F.col("role").isin(INS, UPD, IN)), shape)
@@ -330,4 +333,6 @@ def replay(
     outcomes = t.where(F.col("role") != IN).select(
         *EVENT, "op", kind.alias("kind"), key_text([F.col(k) for k in kc]).alias("key_text")
     )
-    return ReplayResult(rows=rows, touches=t, outcomes=outcomes, rounds=rounds)
+    return ReplayResult(
+        rows=rows, touches=t, outcomes=outcomes, rounds=rounds, extra={"winners": last}
+    )

@@ -29,7 +29,7 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_staged(df: DataFrame, path: str) -> None:
