@@ -43,19 +43,29 @@ def append_staged(df: DataFrame, path: str) -> None:
     )
 
 
+def new_version_id() -> str:
+    """Sortable, unique version id: milliseconds then a random suffix."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+
+
+def add_pointer(spark: SparkSession, root: str, doc: dict) -> dict:
+    """Make ``doc`` the current version of ``root`` (newest pointer wins)."""
+    name = new_version_id() + ".json"
+    _fs_write(spark, os.path.join(root, "_pointers", name), json.dumps(doc, sort_keys=True))
+    return doc
+
+
 def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], meta: dict) -> dict:
     """Write each table to a new version folder under ``root``, then add a
     pointer naming it. Readers take the newest pointer, so a crash before the
     pointer leaves the previous version current. Nothing is overwritten."""
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    version = new_version_id()
     paths = {}
     for name, df in tables.items():
         p = os.path.join(root, name, version)
         df.write.mode("errorifexists").parquet(p)
         paths[name] = p
-    doc = {"version": version, "tables": paths, **meta}
-    _fs_write(spark, os.path.join(root, "_pointers", version + ".json"), json.dumps(doc, sort_keys=True))
-    return doc
+    return add_pointer(spark, root, {"version": version, "tables": paths, **meta})
 
 
 def read_pointer(spark: SparkSession, root: str) -> dict | None:
