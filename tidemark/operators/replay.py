@@ -37,6 +37,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field as dc_field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -275,39 +276,47 @@ def replay(
             "_eff", F.lit(True)
         )
     else:
+        # Pass 1 takes every key move as effective. Its touches are kept
+        # (memory, spilling to disk) because the final rows read them again.
         t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
-        t = _scan(t, kc, brows.select(*part))
-        mk = cut_lineage(t.where("_mvkey"))
-        stable = t.where(~F.col("_mvkey"))
-        dec = cut_lineage(_decisions(mk))
+        t = _scan(t, kc, brows.select(*part)).persist(StorageLevel.MEMORY_AND_DISK)
+        dec = cut_lineage(_decisions(t.where("_mvkey")))
         rounds = 1
         changed = dec.where(~F.col("_eff")).count()
-        while changed and rounds < max_rounds:
-            mk = _scan(_with_decisions(mk, dec), kc, None)
-            new = cut_lineage(_decisions(mk))
-            changed = (
-                new.alias("n")
-                .join(dec.alias("o"), list(EVENT))
-                .where(F.col("n._eff") != F.col("o._eff"))
-                .count()
-            )
-            dec = new
-            rounds += 1
-        if changed:
-            raise RuntimeError("key moves did not settle within max_rounds")
-        mk = _with_decisions(mk, dec)
         eff_of = (
             F.when(F.col("role") == INS, ~F.col("_pres"))
             .when(F.col("role").isin(DEL, UPD), F.col("_pres"))
             .otherwise(F.coalesce(F.col("_d"), F.lit(False)))
         )
         cols = [*EVENT, "op", *kc, "role", "image", "_pres", "_d"]
-        t = (
-            stable.withColumn("_d", F.lit(None).cast("boolean"))
-            .select(*cols)
-            .unionByName(mk.select(*cols))
-            .withColumn("_eff", eff_of)
-        )
+        if not changed:
+            # Every move took effect: pass 1 is the serial result.
+            t = t.withColumn("_d", F.when(F.col("role").isin(OUT, IN), F.lit(True))).select(*cols)
+        else:
+            # Re-scan only the keys that take part in a move until the
+            # decisions settle.
+            mk = cut_lineage(t.where("_mvkey"))
+            stable = t.where(~F.col("_mvkey"))
+            while changed and rounds < max_rounds:
+                mk = _scan(_with_decisions(mk, dec), kc, None)
+                new = cut_lineage(_decisions(mk))
+                changed = (
+                    new.alias("n")
+                    .join(dec.alias("o"), list(EVENT))
+                    .where(F.col("n._eff") != F.col("o._eff"))
+                    .count()
+                )
+                dec = new
+                rounds += 1
+            if changed:
+                raise RuntimeError("key moves did not settle within max_rounds")
+            mk = _with_decisions(mk, dec)
+            t = (
+                stable.withColumn("_d", F.lit(None).cast("boolean"))
+                .select(*cols)
+                .unionByName(mk.select(*cols))
+            )
+        t = t.withColumn("_eff", eff_of)
 
     last = (
         t.where("_eff")
