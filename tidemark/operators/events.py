@@ -32,7 +32,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) ->
 def distinct_events(log: DataFrame, *, copies: bool = False) -> DataFrame:
     """One row per event, the copy with the smallest batch id.
 
-    A hash aggregate on the event id with map-side partial aggregation;
+    An aggregate on the event id, partially aggregated before the shuffle;
     ``copies`` adds the number of stored rows of the event.
     """
     other = [c for c in log.columns if c not in EVENT_ID]
@@ -80,13 +80,13 @@ def gate(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def table_events(log: DataFrame, catalog: DataFrame, tbl: str) -> DataFrame:
-    """Replay input for one table: its events once each, gated by the
-    snapshot coordinate of the table in each source."""
+    """Replay input for one table, gated by the snapshot coordinate of the
+    table in each source. Copies are kept (with ``batch_id``); the replay
+    removes them after its own partitioning, saving a shuffle."""
     ev = log.where(F.col("tbl") == tbl).select(
         *EVENT_ID, "tbl", "op", "before", "after", "batch_id"
     )
-    ev = distinct_events(ev)
-    return gate(ev, catalog.where(F.col("tbl") == tbl)).drop("batch_id")
+    return gate(ev, catalog.where(F.col("tbl") == tbl)).drop("tbl")
 
 
 def cut_before(events: DataFrame, seq: F.Column, pos: F.Column) -> DataFrame:

@@ -109,7 +109,8 @@ def to_touches(events: DataFrame, shape: TableShape) -> DataFrame:
     kc = shape.kcols()
     b = image_map("before")
     a = image_map("after")
-    ev = events.select(*EVENT, "op", "after", b.alias("_b"), a.alias("_a"))
+    copy = ["batch_id"] if "batch_id" in events.columns else []
+    ev = events.select(*EVENT, *copy, "op", "after", b.alias("_b"), a.alias("_a"))
     bk = [field(F.col("_b"), k) for k in shape.key]
     ak = [field(F.col("_a"), k) for k in shape.key]
     ok = needed_images_valid(F.col("op"), F.col("_b"), F.col("_a"))
@@ -140,11 +141,29 @@ def to_touches(events: DataFrame, shape: TableShape) -> DataFrame:
     )
     return (
         ev.where(ok)
-        .select(*EVENT, "op", F.explode(arr).alias("_t"))
-        .select(*EVENT, "op", "_t.*")
+        .select(*EVENT, *copy, "op", F.explode(arr).alias("_t"))
+        .select(*EVENT, *copy, "op", "_t.*")
     )
 
 
+def partition_touches(touches: DataFrame, kc: list[str]) -> DataFrame:
+    """Hash-partition touches by (source, key, log file), once.
+
+    Every later per-key step (copy removal, the in-file scan, the file
+    summaries) needs exactly this clustering, so Spark plans no further
+    exchange of the touches. Copies of an event (same source and coordinate,
+    as staged by repeated deliveries) carry the same key and meet in the same
+    partition, where the smallest batch id's copy is kept.
+    """
+    part = ["source", *kc]
+    t = touches.repartition(*part, "log_seq")
+    if "batch_id" not in t.columns:
+        return t
+    return t.groupBy(*part, "log_seq", "log_pos", "row_idx", "role").agg(
+        F.min_by(F.struct("op", "image"), F.col("batch_id")).alias("_c")
+    ).select("source", "log_seq", "log_pos", "row_idx", "_c.op", *kc, "role", "_c.image")
+
+
 def _setter(role: Column, eff: Column) -> Column:
     """Presence a touch leaves behind; null when it leaves presence unchanged."""
     return (
@@ -259,15 +278,19 @@ def replay(
     """Apply ``events`` to ``base`` per source, in coordinate order.
 
     ``base``: ``source`` plus the shape's columns (snapshot rows).
-    ``events``: one row per event (copies removed, snapshot gate applied)
-    with ``source, log_seq, log_pos, row_idx, op, before, after``.
+    ``events``: ``source, log_seq, log_pos, row_idx, op, before, after``,
+    snapshot gate applied; with a ``batch_id`` column, copies of an event
+    may be present and the smallest batch id's copy counts.
 
     ``upsert=True`` is the fast mode for logs consistent with their snapshot:
     the last touch of a key wins, without presence checks.
     """
     kc = shape.kcols()
     part = ["source", *kc]
-    touches = to_touches(events, shape)
+    # The partitioned touches feed the in-file scan, the file summaries and
+    # the final rows; they are kept (memory, spilling to disk) so the log is
+    # read, parsed and shuffled once.
+    touches = partition_touches(to_touches(events, shape), kc).persist(StorageLevel.MEMORY_AND_DISK)
     brows = base_rows(base, shape)
     rounds = 0
 
@@ -276,10 +299,9 @@ def replay(
             "_eff", F.lit(True)
         )
     else:
-        # Pass 1 takes every key move as effective. Its touches are kept
-        # (memory, spilling to disk) because the final rows read them again.
+        # Pass 1 takes every key move as effective.
         t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
-        t = _scan(t, kc, brows.select(*part)).persist(StorageLevel.MEMORY_AND_DISK)
+        t = _scan(t, kc, brows.select(*part))
         dec = cut_lineage(_decisions(t.where("_mvkey")))
         rounds = 1
         changed = dec.where(~F.col("_eff")).count()
