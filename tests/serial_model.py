@@ -85,3 +85,59 @@ def serial_replay(
                 rows[ak] = a
                 outcomes.append((ev, "applied"))
     return rows, outcomes
+
+
+def serial_history(base: dict, events, key):
+    """Versions and key-move chains of a serial replay.
+
+    ``events`` are dicts with op, before, after and ``c`` (coordinate tuple),
+    in order. Returns (versions, chains, live) where a version is
+    (key, from_c, to_c, row) and a chain is [first_key, final_key, moves].
+    """
+    rows = dict(base)
+    open_v = {k: (None, r) for k, r in base.items()}
+    versions = []
+    chain_at = {}
+    chains = []
+
+    def close(k, c):
+        f, r = open_v.pop(k)
+        versions.append((k, f, c, r))
+
+    for ev in events:
+        op, c = ev["op"], ev["c"]
+        b = parse(ev.get("before"))
+        a = parse(ev.get("after"))
+        if (op in ("insert", "update") and a is None) or (op in ("update", "delete") and b is None):
+            continue
+        bk = tuple(text(b.get(k)) for k in key) if b is not None else None
+        ak = tuple(text(a.get(k)) for k in key) if a is not None else None
+        if (bk and None in bk and op != "insert") or (ak and None in ak and op != "delete"):
+            continue
+        if op == "insert":
+            if ak not in rows:
+                rows[ak] = a
+                open_v[ak] = (c, a)
+        elif op == "delete":
+            if bk in rows:
+                del rows[bk]
+                close(bk, c)
+        else:
+            if bk not in rows or (ak != bk and ak in rows):
+                continue
+            del rows[bk]
+            close(bk, c)
+            rows[ak] = a
+            open_v[ak] = (c, a)
+            if ak != bk:
+                ch = chain_at.pop(bk, None)
+                if ch is None:
+                    ch = [bk, ak, 0]
+                    chains.append(ch)
+                ch[1] = ak
+                ch[2] += 1
+                chain_at[ak] = ch
+    for k in list(open_v):
+        f, r = open_v.pop(k)
+        versions.append((k, f, None, r))
+    return versions, chains, rows
