@@ -221,6 +221,23 @@ def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("source", "log_seq", "log_pos", "row_idx", "batch_id", "reason", "payload")
 
 
+QUARANTINE_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT source, log_seq, log_pos, row_idx, batch_id, op, before, after
+           FROM row_changes WHERE op IN ('insert', 'update', 'delete')),
+v AS (SELECT *,
+        CASE WHEN json_valid(before) THEN json_type(before) = 'OBJECT' ELSE false END AS b_ok,
+        CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END AS a_ok,
+        op IN ('update', 'delete') AS need_b, op IN ('update', 'insert') AS need_a FROM r),
+q AS (SELECT *, CASE WHEN need_b AND before IS NULL THEN 'missing_before'
+                     WHEN need_b AND NOT coalesce(b_ok, false) THEN 'bad_before'
+                     WHEN need_a AND after IS NULL THEN 'missing_after'
+                     WHEN need_a AND NOT coalesce(a_ok, false) THEN 'bad_after' END AS reason FROM v)
+SELECT source, log_seq, log_pos, row_idx, batch_id, reason,
+  to_base64(encode(CASE WHEN reason IN ('missing_before', 'bad_before') THEN before ELSE after END)) AS payload
+FROM q WHERE reason IS NOT NULL
+"""
+
+
 def passed_events(log: DataFrame) -> DataFrame:
     """The staged rows quarantine lets through, unchanged."""
     problem = needed_image_problem(F.col("op"), F.col("before"), F.col("after"))
@@ -369,6 +386,29 @@ def hot_rows_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     )
 
 
+HOT_ROWS_TOP_K_SQL = """
+WITH ev AS (SELECT DISTINCT ON (source, log_seq, log_pos, row_idx) source, log_seq, log_pos, row_idx, tbl, before, after
+            FROM row_changes WHERE op IN ('insert', 'update', 'delete')),
+k AS (SELECT ev.*, c.key_cols FROM ev JOIN table_catalog c ON c.source = ev.source AND c.tbl = ev.tbl
+      WHERE len(c.key_cols) > 0),
+p AS (SELECT *,
+        CASE WHEN json_valid(before) THEN json_type(before) = 'OBJECT' ELSE false END AS b_ok,
+        CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END AS a_ok FROM k),
+p2 AS (SELECT *,
+        CASE WHEN b_ok THEN list_transform(key_cols, lambda x: json_extract_string(before, '$."' || x || '"')) END AS bp,
+        CASE WHEN a_ok THEN list_transform(key_cols, lambda x: json_extract_string(after, '$."' || x || '"')) END AS ap
+      FROM p),
+t AS (SELECT source, tbl, log_seq, log_pos, row_idx,
+        CASE WHEN bp IS NOT NULL AND list_bool_and(list_transform(bp, lambda x: x IS NOT NULL)) THEN array_to_string(bp, '|') END AS kb,
+        CASE WHEN ap IS NOT NULL AND list_bool_and(list_transform(ap, lambda x: x IS NOT NULL)) THEN array_to_string(ap, '|') END AS ka FROM p2),
+u AS (SELECT source, tbl, kb AS key_text FROM t WHERE kb IS NOT NULL
+      UNION ALL SELECT source, tbl, ka FROM t WHERE ka IS NOT NULL AND (kb IS NULL OR ka <> kb)),
+c AS (SELECT source, tbl, key_text, count(*) AS touches FROM u GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY source, tbl ORDER BY touches DESC, key_text) AS INTEGER) AS rank FROM c)
+SELECT source, tbl, rank, key_text, touches FROM r WHERE rank <= 10
+"""
+
+
 def approx_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct changed rows per source, table and UTC day (HLL++)."""
     t = Tables(spark, folder)
