@@ -116,3 +116,14 @@ def test_quarantine_payload_is_flat_base64(spark):
     assert q[10]["reason"] == "bad_after"
     assert base64.b64decode(q[10]["payload"]).decode() == long_bad and "\n" not in q[10]["payload"]
     assert q[20]["reason"] == "missing_before" and q[20]["payload"] is None
+
+
+def test_slice_count_matches_slice_plan(spark, sf001):
+    from tidemark.plans.audit import slice_plan
+    from tidemark.sources.jdbc import slice_count
+
+    for r in slice_plan(spark, sf001).collect():
+        cat = spark.read.parquet(f"{sf001}/table_catalog.parquet").where(
+            f"source = '{r['source']}' AND tbl = '{r['tbl']}'"
+        ).first()
+        assert slice_count(r["table_rows"], cat["avg_row_length"]) == r["slices"]
