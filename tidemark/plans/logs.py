@@ -72,8 +72,14 @@ FROM f WHERE batch_id > fb GROUP BY source, batch_id
 
 
 def _event_ids(log: DataFrame, *extra: str) -> DataFrame:
-    """Distinct events with columns that are equal across copies."""
-    return log.select(*EVENT_ID, *extra).dropDuplicates(list(EVENT_ID))
+    """Distinct events with columns that are equal across copies.
+
+    Copies share source and log file, so the log is hash partitioned by
+    (source, log_seq): copies meet in one partition, the removal needs no
+    further exchange, and per-file scans that follow reuse the partitioning.
+    A partition never holds more than one log file of one source.
+    """
+    return log.select(*EVENT_ID, *extra).repartition("source", "log_seq").dropDuplicates(list(EVENT_ID))
 
 
 def consistency_gate(spark: SparkSession, folder: str) -> DataFrame:
