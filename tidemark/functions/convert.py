@@ -271,3 +271,37 @@ def conform(dump: DataFrame, specs: dict[str, list[ColumnSpec]], keep: tuple[str
         if c in names or c == "source"
     ]
     return dump.select(*ordered, *keep, fails.alias("_failures"))
+
+
+# Character sets Spark can encode and decode.
+CHARSETS = {
+    "utf8": "UTF-8", "utf8mb4": "UTF-8", "utf-8": "UTF-8", "latin1": "ISO-8859-1",
+    "iso-8859-1": "ISO-8859-1", "ascii": "US-ASCII", "us-ascii": "US-ASCII",
+    "utf16": "UTF-16", "utf-16": "UTF-16", "utf16le": "UTF-16LE", "utf-16le": "UTF-16LE",
+    "utf-16be": "UTF-16BE", "utf32": "UTF-32", "utf-32": "UTF-32",
+}
+
+
+# Characters a single-byte charset cannot hold, replaced before encoding.
+OUTSIDE = {"US-ASCII": r"[^\x00-\x7F]", "ISO-8859-1": r"[^\x00-\xFF]"}
+
+
+def text_columns(df: DataFrame, specs: list[ColumnSpec], charset: str, skip_types: tuple[str, ...] = ()) -> DataFrame:
+    """Render every column except those of ``skip_types`` (hexed or bit
+    columns) as text in ``charset``; characters the charset cannot hold
+    become ``?``, as a lossy encoding conversion does."""
+    cs = CHARSETS.get(charset.lower())
+    if cs is None:
+        raise ValueError(f"charset {charset!r} is not supported")
+    out = []
+    for s in specs:
+        c = F.col(s.name)
+        if s.data_type in skip_types or s.data_type == "bit" or s.spark_type == "binary":
+            out.append(c)
+        else:
+            text = c.cast("string")
+            if cs in OUTSIDE:
+                text = F.regexp_replace(text, OUTSIDE[cs], "?")
+            out.append(F.decode(F.encode(text, cs), cs).alias(s.name))
+    rest = [F.col(c) for c in df.columns if c not in {s.name for s in specs}]
+    return df.select(*rest, *out)
