@@ -51,8 +51,10 @@ def restaged_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches holding events already staged by an earlier batch of the source."""
     log = Tables(spark, folder).row_changes
     ev = log.select(*EVENT_ID, "batch_id").distinct()
-    w = Window.partitionBy(*EVENT_ID)
-    ev = ev.withColumn("_first", F.min("batch_id").over(w))
+    # First batch of each event by aggregation (partial before the shuffle),
+    # so an event stored many times is never one task's whole input.
+    first = ev.groupBy(*EVENT_ID).agg(F.min("batch_id").alias("_first"))
+    ev = ev.join(first, list(EVENT_ID))
     return (
         ev.where(F.col("batch_id") > F.col("_first"))
         .groupBy("source", "batch_id")
