@@ -10,7 +10,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from serial_model import serial_replay
 from tidemark.operators.replay import TableShape, replay
