@@ -196,7 +196,9 @@ def check_failures(raw: Column, value: Column, conv_failed: Column, spec: Column
     if spec.data_type == "enum" and spec.enum_labels is not None:
         out.append(("enum", raw.isNotNull() & ~raw.cast("string").isin(*spec.enum_labels)))
     if not spec.is_nullable:
-        out.append(("not_null", value.isNull() & ~conv_failed))
+        # Null after conversion: an all-zero date, or a value that failed to
+        # convert (which is reported under "type" as well).
+        out.append(("not_null", value.isNull()))
     return out
 
 
