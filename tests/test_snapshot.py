@@ -39,7 +39,7 @@ def test_conversions_and_checks(spark):
     fails = [sorted((f["column_name"], f["failed_check"]) for f in r["_failures"]) for r in out]
     by_n = {r["n"]: (r, f) for r, f in zip(out, fails)}
     assert by_n[1][1] == [] and str(by_n[1][0]["d"]) == "1.01"
-    assert by_n[None][1] == [("n", "type")]
+    assert by_n[None][1] == [("n", "not_null"), ("n", "type")]
     assert by_n[2][1] == [("d", "type")]  # d is nullable
     assert by_n[3][1] == [("t", "not_null")]
     assert by_n[4][1] == [("e", "enum")]
