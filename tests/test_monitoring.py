@@ -61,3 +61,29 @@ def test_segments_hold_at_most_one_statement_as_last_event(spark, sf001):
         g = g.sort_values(["log_pos", "row_idx"])
         ddl = list(g.op == "ddl")
         assert sum(ddl) <= 1 and (not any(ddl) or ddl[-1])
+
+
+def test_schema_drift_on_made_up_images(spark, tmp_path):
+    from tidemark.sources.tables import SCHEMAS
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    # Made-up catalog and log: images of t carry an undeclared name "extra"
+    # and never the declared "gone".
+    spark.createDataFrame(
+        [(1, "s", "db", "t", ["id"], "f.1", 1, 0, 10)], SCHEMAS["table_catalog"]
+    ).write.parquet(str(folder / "table_catalog.parquet"))
+    spark.createDataFrame(
+        [("s", "db", "t", i, c, "int", "int", None, None, None, True, None, False, None, None) for i, c in enumerate(["id", "gone"])],
+        SCHEMAS["column_catalog"],
+    ).write.parquet(str(folder / "column_catalog.parquet"))
+    spark.createDataFrame(
+        [
+            ("s", "db", "t", "insert", "f.1", 1, 10, 0, 1, None, '{"id": 1, "extra": 2}', None, 1),
+            ("s", "db", "t", "insert", "f.1", 1, 10, 0, 1, None, '{"id": 1, "extra": 2}', None, 2),
+            ("s", "db", "t", "update", "f.1", 1, 20, 0, 1, '{"id": 1}', '{"id": 1, "extra": 3}', None, 2),
+        ],
+        SCHEMAS["row_changes"],
+    ).write.parquet(str(folder / "row_changes.parquet"))
+    out = sorted(tuple(r) for r in audit.schema_drift(spark, str(folder)).collect())
+    assert out == [("s", "t", "extra", "in_images_only", 2), ("s", "t", "gone", "declared_only", 0)]
