@@ -19,6 +19,7 @@ Type map (source type -> replica type):
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,17 +103,25 @@ def specs_by_table(column_catalog: DataFrame, tbl: str) -> dict[str, list[Column
     )
     out: dict[str, list[ColumnSpec]] = {}
     for r in rows:
+        data_type = (r["data_type"] or "").lower()
+        decl = _declared(data_type, r["column_type"] or "")
+        length = r["char_max_length"]
+        if length is None and data_type in ("char", "varchar"):
+            length = decl.get("length")
+        precision = r["num_precision"] if r["num_precision"] is not None else decl.get("precision")
+        scale = r["num_scale"] if r["num_scale"] is not None else decl.get("scale")
+        labels = r["enum_labels"] if r["enum_labels"] is not None else decl.get("labels")
         out.setdefault(r["source"], []).append(
             ColumnSpec(
                 name=r["column_name"],
                 ordinal=r["ordinal"],
-                data_type=(r["data_type"] or "").lower(),
+                data_type=data_type,
                 column_type=r["column_type"] or "",
-                char_max_length=r["char_max_length"],
-                num_precision=r["num_precision"],
-                num_scale=r["num_scale"],
+                char_max_length=length,
+                num_precision=precision,
+                num_scale=scale,
                 is_nullable=bool(r["is_nullable"]),
-                enum_labels=tuple(r["enum_labels"]) if r["enum_labels"] is not None else None,
+                enum_labels=tuple(labels) if labels is not None else None,
                 key_kind=r["key_kind"],
                 is_auto_increment=bool(r["is_auto_increment"]),
                 column_default=r["column_default"],
@@ -123,6 +132,26 @@ def specs_by_table(column_catalog: DataFrame, tbl: str) -> dict[str, list[Column
     return out
 
 
+def _declared(data_type: str, column_type: str) -> dict:
+    """Length, precision, scale or enum labels read from a full column
+    declaration such as ``decimal(12,2)`` or ``enum('a','b')``; used where the
+    catalog's own fields are missing."""
+    m = re.match(r"^\s*\w+\s*\((.*)\)", column_type)
+    if not m:
+        return {}
+    inner = m.group(1)
+    if data_type in ("enum", "set"):
+        return {"labels": [x.replace("''", "'") for x in re.findall(r"'((?:[^']|'')*)'", inner)]}
+    nums = [int(x) for x in re.findall(r"\d+", inner)]
+    if data_type in ("char", "varchar") and nums:
+        return {"length": nums[0]}
+    if data_type in ("decimal", "numeric") and nums:
+        return {"precision": nums[0], "scale": nums[1] if len(nums) > 1 else 0}
+    if data_type == "bit" and nums:
+        return {"precision": nums[0]}
+    return {}
+
+
 def _zero_date(text: Column) -> Column:
     return text.rlike(r"^0000-00-00( 00:00:00(\.0+)?)?$")
 
