@@ -317,10 +317,13 @@ def replay(
         else:
             # Re-scan only the keys that take part in a move until the
             # decisions settle.
-            mk = cut_lineage(t.where("_mvkey"))
+            # Every round starts from the materialised touches of pass 1 and
+            # the latest materialised decisions, so the plan stays the same
+            # size however many rounds the moves need.
+            mk0 = cut_lineage(t.where("_mvkey"))
             stable = t.where(~F.col("_mvkey"))
             while changed and rounds < max_rounds:
-                mk = _scan(_with_decisions(mk, dec), kc, None)
+                mk = _scan(_with_decisions(mk0, dec), kc, None)
                 new = cut_lineage(_decisions(mk))
                 changed = (
                     new.alias("n")
