@@ -143,3 +143,23 @@ def test_composite_key_matches_on_both_columns(spark):
     final, _ = serial_replay(base, [{"op": h[3], "before": h[4], "after": h[5]} for h in sorted(hist)], ["a", "b"])
     want = sorted(("s", int(r["a"]), int(r["b"]), r["v"]) for r in final.values())
     assert sorted(tuple(r) for r in res.rows.collect()) == want
+
+
+def test_cascade_of_dependent_moves(spark):
+    # Made-up log: the first move fails (key 100 absent), which leaves key 0
+    # free for the second move, which frees key 1 for the third, and so on;
+    # each decision depends on the one before it.
+    def img(i):
+        return json.dumps({"id": i, "v": f"v{i}"})
+
+    depth = 6
+    log = [(1, 10, 0, "update", img(100), img(0))]
+    for k in range(1, depth + 1):
+        log.append((1, 10 + 10 * k, 0, "update", img(k), img(k - 1)))
+    base = {(str(k),): {"id": k, "v": f"v{k}"} for k in range(1, depth + 1)}
+    ev = spark.createDataFrame([("s", *r) for r in log], "source string, log_seq bigint, log_pos bigint, row_idx int, op string, before string, after string")
+    base_df = spark.createDataFrame([("s", r["id"], r["v"]) for r in base.values()], "source string, id bigint, v string")
+    res = replay(base_df, ev, SHAPE)
+    final, _ = serial_replay(base, [{"op": r[3], "before": r[4], "after": r[5]} for r in log], ["id"])
+    assert sorted(tuple(r) for r in res.rows.collect()) == sorted(("s", int(r["id"]), r["v"]) for r in final.values())
+    assert res.rounds >= depth
