@@ -302,9 +302,10 @@ def replay(
         # Pass 1 takes every key move as effective.
         t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
         t = _scan(t, kc, brows.select(*part))
-        dec = cut_lineage(_decisions(t.where("_mvkey")))
+        # Usually every move takes effect and one count settles it; the
+        # decisions are only materialised when some did not.
         rounds = 1
-        changed = dec.where(~F.col("_eff")).count()
+        changed = _decisions(t.where("_mvkey")).where(~F.col("_eff")).count()
         eff_of = (
             F.when(F.col("role") == INS, ~F.col("_pres"))
             .when(F.col("role").isin(DEL, UPD), F.col("_pres"))
@@ -321,6 +322,7 @@ def replay(
             # the latest materialised decisions, so the plan stays the same
             # size however many rounds the moves need.
             mk0 = cut_lineage(t.where("_mvkey"))
+            dec = cut_lineage(_decisions(mk0))
             stable = t.where(~F.col("_mvkey"))
             while changed and rounds < max_rounds:
                 mk = _scan(_with_decisions(mk0, dec), kc, None)
