@@ -96,7 +96,9 @@ def test_member_history_ends_where_next_version_starts(spark, sf001):
     assert set(zip(current.source, current.member_id)) == set(zip(live.source, live.member_id))
 
 
-def test_net_changes_is_the_difference_of_two_cuts(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_net_changes_is_the_difference_of_two_cuts(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     lo = {(r[0], r[1]): r for r in serial(sf001, "members", cut=8)}
     hi = {(r[0], r[1]): r for r in serial(sf001, "members", cut=16)}
     want = {}

@@ -5,13 +5,14 @@ Each job takes the folder holding the tables and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.coords import before
 from tidemark.operators.events import bounded_broadcast, table_events
 from tidemark.operators.history import move_chains, versions
-from tidemark.operators.replay import ReplayResult, replay
+from tidemark.functions.images import field, image_map
+from tidemark.operators.replay import IN, INS, UPD, ReplayResult, base_rows, replay
 from tidemark.plans.shapes import MEMBERS, SHAPES
 from tidemark.sources.sinks import publish_version, work_folder, write_table
 from tidemark.sources.tables import Tables
@@ -98,23 +99,52 @@ def replica_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Net effect on members between ``(snapshot_seq + 8, 4)`` and
-    ``(snapshot_seq + 16, 4)``: one insert, update or delete per changed key."""
-    lo = replay_as_of(spark, folder, "members", _cuts(spark, folder, "members", 8)).rows
-    hi = replay_as_of(spark, folder, "members", _cuts(spark, folder, "members", 16)).rows
-    names = [c for c in MEMBERS.names() if c != "member_id"]
-    lo = lo.withColumn("_lo", F.lit(True))
-    hi = hi.withColumn("_hi", F.lit(True))
-    j = lo.alias("l").join(hi.alias("h"), ["source", "member_id"], "full")
+    ``(snapshot_seq + 16, 4)``: one insert, update or delete per changed key.
+
+    One replay up to the upper cut serves both ends: whether an event takes
+    effect never depends on later events, so the state at the lower cut is
+    the last effective touch before it (or the snapshot row).
+    """
+    shape = MEMBERS
+    kc = shape.kcols()
+    part = ["source", *kc]
+    lo_cut = bounded_broadcast(_cuts(spark, folder, "members", 8))
+    res = replay_as_of(spark, folder, "members", _cuts(spark, folder, "members", 16))
+    coord = F.struct("log_seq", "log_pos", "row_idx")
+    asserted = F.col("role").isin(INS, UPD, IN)
+    lo = (
+        res.touches.where("_eff")
+        .join(lo_cut, "source")
+        .where(before(F.col("log_seq"), F.col("log_pos"), F.col("_cs"), F.col("_cp")))
+        .groupBy(*part)
+        .agg(F.max_by(F.struct(asserted.alias("a"), F.col("image").alias("i")), coord).alias("_lo"))
+    )
+    hi = res.extra["winners"].select(*part, asserted.alias("_hi_a"), F.col("image").alias("_hi_i"))
+    snap = base_rows(Tables(spark, folder).members, shape).select(
+        *part, F.struct(*shape.names()).alias("_b")
+    )
+
+    def values(image: Column) -> Column:
+        m = image_map(image)
+        return F.struct(*[field(m, c).try_cast(t).alias(c) for c, t in shape.columns])
+
+    j = hi.join(lo, part, "left").join(snap, part, "left")
+    lo_present = F.when(F.col("_lo").isNotNull(), F.col("_lo.a")).otherwise(F.col("_b").isNotNull())
+    lo_vals = F.when(F.col("_lo").isNotNull(), values(F.col("_lo.i"))).otherwise(F.col("_b"))
+    hi_vals = values(F.col("_hi_i"))
     differs = F.lit(False)
-    for c in names:
-        differs = differs | ~F.col(f"l.{c}").eqNullSafe(F.col(f"h.{c}"))
+    for c in shape.names():
+        differs = differs | ~lo_vals[c].eqNullSafe(hi_vals[c])
     change = (
-        F.when(F.col("l._lo").isNull(), F.lit("insert"))
-        .when(F.col("h._hi").isNull(), F.lit("delete"))
-        .when(differs, F.lit("update"))
+        F.when(~lo_present & F.col("_hi_a"), F.lit("insert"))
+        .when(lo_present & ~F.col("_hi_a"), F.lit("delete"))
+        .when(lo_present & F.col("_hi_a") & differs, F.lit("update"))
     )
     return j.select(
-        "source", "member_id", change.alias("change"), F.col("h.login_count").alias("login_count")
+        "source",
+        F.col("_k0").cast("bigint").alias("member_id"),
+        change.alias("change"),
+        F.when(F.col("_hi_a"), hi_vals["login_count"]).alias("login_count"),
     ).where(F.col("change").isNotNull())
 
 
