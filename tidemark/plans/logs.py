@@ -360,14 +360,16 @@ FROM ev GROUP BY ALL
 
 def touched_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per distinct event of a registered keyed table: the key texts it
-    touches (before and after key, once if equal), one row each."""
+    touches (before and after key, once if equal), one row each.
+
+    Key texts are taken from the images before copies are removed, so the
+    shuffle that removes copies carries short key texts, not whole images.
+    """
     reg = bounded_broadcast(
         catalog.where(F.size("key_cols") > 0).select("source", "tbl", "key_cols")
     )
-    ev = distinct_events(
-        log.where(F.col("op").isin(*ROW_OPS)).select(
-            *EVENT_ID, "tbl", "event_time", "before", "after", "batch_id"
-        )
+    ev = log.where(F.col("op").isin(*ROW_OPS)).select(
+        *EVENT_ID, "tbl", "event_time", "before", "after"
     ).join(reg, ["source", "tbl"])
 
     def ktext(img: str) -> F.Column:
@@ -377,7 +379,8 @@ def touched_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.when(m.isNotNull() & complete, F.array_join(parts, "|"))
 
     keys = F.array_distinct(F.array_compact(F.array(ktext("before"), ktext("after"))))
-    return ev.select("source", "tbl", "event_time", F.explode(keys).alias("key_text"))
+    ev = _event_ids(ev.select(*EVENT_ID, "tbl", "event_time", keys.alias("_keys")), "tbl", "event_time", "_keys")
+    return ev.select("source", "tbl", "event_time", F.explode("_keys").alias("key_text"))
 
 
 def hot_rows_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
