@@ -208,13 +208,13 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
         *EVENT_ID, "batch_id", "op", "before", "after"
     ).distinct()
     reason = needed_image_problem(F.col("op"), F.col("before"), F.col("after"))
-    failing = F.when(reason.isin("missing_before", "bad_before"), F.col("before")).otherwise(
+    rows = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    failing = F.when(F.col("reason").isin("missing_before", "bad_before"), F.col("before")).otherwise(
         F.col("after")
     )
     return rows.select(
-        *EVENT_ID, "batch_id", reason.alias("reason"),
-        base64_flat(F.encode(failing, "UTF-8")).alias("payload"),
-    ).where(F.col("reason").isNotNull())
+        *EVENT_ID, "batch_id", "reason", base64_flat(F.encode(failing, "UTF-8")).alias("payload")
+    )
 
 
 def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,17 +368,18 @@ def touched_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     reg = bounded_broadcast(
         catalog.where(F.size("key_cols") > 0).select("source", "tbl", "key_cols")
     )
+    # Each image is parsed once into a column; the key lambdas read the
+    # column (an expression inside a lambda would be evaluated per element).
     ev = log.where(F.col("op").isin(*ROW_OPS)).select(
-        *EVENT_ID, "tbl", "event_time", "before", "after"
+        *EVENT_ID, "tbl", "event_time", image_map("before").alias("_bm"), image_map("after").alias("_am")
     ).join(reg, ["source", "tbl"])
 
-    def ktext(img: str) -> F.Column:
-        m = image_map(img)
+    def ktext(m: F.Column) -> F.Column:
         parts = F.transform("key_cols", lambda k: F.try_element_at(m, k))
         complete = F.forall(parts, lambda p: p.isNotNull())
         return F.when(m.isNotNull() & complete, F.array_join(parts, "|"))
 
-    keys = F.array_distinct(F.array_compact(F.array(ktext("before"), ktext("after"))))
+    keys = F.array_distinct(F.array_compact(F.array(ktext(F.col("_bm")), ktext(F.col("_am")))))
     ev = _event_ids(ev.select(*EVENT_ID, "tbl", "event_time", keys.alias("_keys")), "tbl", "event_time", "_keys")
     return ev.select("source", "tbl", "event_time", F.explode("_keys").alias("key_text"))
 
