@@ -15,6 +15,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_image(image: Column | str) -> Column:
+    """The image parsed once into Spark's variant type (null if not JSON).
+
+    Reading fields from the variant is much cheaper than turning it into a
+    map; parse into a column once and read fields with ``vfield``.
+    """
+    col = F.col(image) if isinstance(image, str) else image
+    return F.try_parse_json(col)
+
+
+def is_object(v: Column) -> Column:
+    """A parsed image is a JSON object (a struct read of no fields succeeds
+    only for objects)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def _path(name: str) -> str:
+    return f'$["{name}"]' if '"' not in name else f"$['{name}']"
+
+
+def vfield(v: Column, name: str) -> Column:
+    """Text of one field of a parsed image, as ``image_map`` renders it;
+    null when absent or JSON null."""
+    return F.try_variant_get(v, _path(name), "string")
+
+
 def image_map(image: Column | str) -> Column:
     """``map<string,string>`` of a JSON object image; null unless a JSON object.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.coords import at_or_after, before
-from tidemark.functions.images import image_map
+from tidemark.functions.images import is_object, parse_image
 
 EVENT_ID = ("source", "log_seq", "log_pos", "row_idx")
 ROW_OPS = ("insert", "update", "delete")
@@ -96,13 +96,11 @@ def cut_before(events: DataFrame, seq: F.Column, pos: F.Column) -> DataFrame:
 
 def needed_image_problem(op: F.Column, b: F.Column, a: F.Column) -> F.Column:
     """Reason an event cannot be stored, checking before then after; null if fine."""
-    bm = image_map(b)
-    am = image_map(a)
     need_b = op.isin("update", "delete")
     need_a = op.isin("update", "insert")
     return (
         F.when(need_b & b.isNull(), F.lit("missing_before"))
-        .when(need_b & bm.isNull(), F.lit("bad_before"))
+        .when(need_b & ~is_object(parse_image(b)), F.lit("bad_before"))
         .when(need_a & a.isNull(), F.lit("missing_after"))
-        .when(need_a & am.isNull(), F.lit("bad_after"))
+        .when(need_a & ~is_object(parse_image(a)), F.lit("bad_after"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.images import parse_image, vfield
 from tidemark.operators.replay import IN, INS, OUT, UPD, ReplayResult, TableShape, base_rows
 from tidemark.session import cut_lineage
 
@@ -40,10 +41,8 @@ def versions(result: ReplayResult, base: DataFrame, shape: TableShape) -> DataFr
     part = ["source", *kc]
     eff = result.touches.where("_eff").select(*part, *COORD_COLS, "role", "image")
     steps = _next_coord(eff, part)
-    from tidemark.functions.images import field, image_map
-
-    m = image_map("image")
-    vals = [field(m, c).try_cast(t).alias(c) for c, t in shape.columns]
+    steps = steps.withColumn("_v", parse_image("image"))
+    vals = [vfield(F.col("_v"), c).try_cast(t).alias(c) for c, t in shape.columns]
     logged = steps.where(F.col("role").isin(INS, UPD, IN)).select(
         "source",
         *[F.col(c).alias(f"from_{c[4:] if c != 'row_idx' else 'idx'}") for c in COORD_COLS],

@@ -41,7 +41,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.images import field, image_map, key_text
+from tidemark.functions.images import is_object, key_text, parse_image, vfield
 from tidemark.session import cut_lineage
 
 EVENT = ("source", "log_seq", "log_pos", "row_idx")
@@ -89,12 +89,12 @@ class ReplayResult:
     extra: dict = dc_field(default_factory=dict)
 
 
-def needed_images_valid(op: Column, before_map: Column, after_map: Column) -> Column:
+def needed_images_valid(op: Column, before_ok: Column, after_ok: Column) -> Column:
     """The images an operation needs are JSON objects."""
     return (
-        F.when(op == "insert", after_map.isNotNull())
-        .when(op == "delete", before_map.isNotNull())
-        .when(op == "update", before_map.isNotNull() & after_map.isNotNull())
+        F.when(op == "insert", after_ok)
+        .when(op == "delete", before_ok)
+        .when(op == "update", before_ok & after_ok)
         .otherwise(F.lit(False))
     )
 
@@ -107,13 +107,15 @@ def to_touches(events: DataFrame, shape: TableShape) -> DataFrame:
     left out.
     """
     kc = shape.kcols()
-    b = image_map("before")
-    a = image_map("after")
     copy = ["batch_id"] if "batch_id" in events.columns else []
-    ev = events.select(*EVENT, *copy, "op", "after", b.alias("_b"), a.alias("_a"))
-    bk = [field(F.col("_b"), k) for k in shape.key]
-    ak = [field(F.col("_a"), k) for k in shape.key]
-    ok = needed_images_valid(F.col("op"), F.col("_b"), F.col("_a"))
+    # Each image is parsed once; key fields are read from the parsed value.
+    ev = events.select(
+        *EVENT, *copy, "op", "after",
+        parse_image("before").alias("_bv"), parse_image("after").alias("_av"),
+    )
+    bk = [vfield(F.col("_bv"), k) for k in shape.key]
+    ak = [vfield(F.col("_av"), k) for k in shape.key]
+    ok = needed_images_valid(F.col("op"), is_object(F.col("_bv")), is_object(F.col("_av")))
     bk_ok = F.lit(True)
     ak_ok = F.lit(True)
     same = F.lit(True)
@@ -243,10 +245,10 @@ def _with_decisions(mk: DataFrame, dec: DataFrame) -> DataFrame:
 
 
 def _parse_rows(df: DataFrame, shape: TableShape, image_col: str = "image") -> DataFrame:
-    m = image_map(image_col)
-    return df.select(
+    v = df.select("source", parse_image(image_col).alias("_v"))
+    return v.select(
         "source",
-        *[field(m, c).try_cast(t).alias(c) for c, t in shape.columns],
+        *[vfield(F.col("_v"), c).try_cast(t).alias(c) for c, t in shape.columns],
     )
 
 

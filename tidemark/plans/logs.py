@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.coords import at_or_after
-from tidemark.functions.images import image_map
+from tidemark.functions.images import is_object, parse_image, vfield
 from tidemark.functions.times import base64_flat, epoch_to_ntz
 from tidemark.operators.events import (
     EVENT_ID,
@@ -368,18 +368,26 @@ def touched_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
     reg = bounded_broadcast(
         catalog.where(F.size("key_cols") > 0).select("source", "tbl", "key_cols")
     )
-    # Each image is parsed once into a column; the key lambdas read the
-    # column (an expression inside a lambda would be evaluated per element).
+    # Each image is parsed once; key fields are read from the parsed value,
+    # by name, for each distinct key-column list of the registry.
+    keysets = sorted({tuple(r["key_cols"]) for r in catalog.where(F.size("key_cols") > 0).select("key_cols").distinct().collect()})
     ev = log.where(F.col("op").isin(*ROW_OPS)).select(
-        *EVENT_ID, "tbl", "event_time", image_map("before").alias("_bm"), image_map("after").alias("_am")
+        *EVENT_ID, "tbl", "event_time", parse_image("before").alias("_bv"), parse_image("after").alias("_av")
     ).join(reg, ["source", "tbl"])
 
-    def ktext(m: F.Column) -> F.Column:
-        parts = F.transform("key_cols", lambda k: F.try_element_at(m, k))
-        complete = F.forall(parts, lambda p: p.isNotNull())
-        return F.when(m.isNotNull() & complete, F.array_join(parts, "|"))
-
-    keys = F.array_distinct(F.array_compact(F.array(ktext(F.col("_bm")), ktext(F.col("_am")))))
+    def ktext(v: F.Column) -> F.Column:
+        out = None
+        for ks in keysets:
+            parts = [vfield(v, k) for k in ks]
+            complete = is_object(v)
+            for p in parts:
+                complete = complete & p.isNotNull()
+            text = F.when(complete, F.concat_ws("|", *parts))
+            match = F.col("key_cols") == F.array(*[F.lit(k) for k in ks])
+            out = F.when(match, text) if out is None else out.when(match, text)
+        return out
+
+    keys = F.array_distinct(F.array_compact(F.array(ktext(F.col("_bv")), ktext(F.col("_av")))))
     ev = _event_ids(ev.select(*EVENT_ID, "tbl", "event_time", keys.alias("_keys")), "tbl", "event_time", "_keys")
     return ev.select("source", "tbl", "event_time", F.explode("_keys").alias("key_text"))
 

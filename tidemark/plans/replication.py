@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.coords import before
 from tidemark.operators.events import bounded_broadcast, table_events
 from tidemark.operators.history import move_chains, versions
-from tidemark.functions.images import field, image_map
+from tidemark.functions.images import parse_image, vfield
 from tidemark.operators.replay import IN, INS, UPD, ReplayResult, base_rows, replay
 from tidemark.plans.shapes import MEMBERS, SHAPES
 from tidemark.sources.sinks import publish_version, work_folder, write_table
@@ -124,14 +124,18 @@ def net_changes(spark: SparkSession, folder: str) -> DataFrame:
         *part, F.struct(*shape.names()).alias("_b")
     )
 
-    def values(image: Column) -> Column:
-        m = image_map(image)
-        return F.struct(*[field(m, c).try_cast(t).alias(c) for c, t in shape.columns])
+    def values(v: Column) -> Column:
+        return F.struct(*[vfield(v, c).try_cast(t).alias(c) for c, t in shape.columns])
 
-    j = hi.join(lo, part, "left").join(snap, part, "left")
+    j = (
+        hi.join(lo, part, "left")
+        .join(snap, part, "left")
+        .withColumn("_lo_v", parse_image(F.col("_lo.i")))
+        .withColumn("_hi_v", parse_image(F.col("_hi_i")))
+    )
     lo_present = F.when(F.col("_lo").isNotNull(), F.col("_lo.a")).otherwise(F.col("_b").isNotNull())
-    lo_vals = F.when(F.col("_lo").isNotNull(), values(F.col("_lo.i"))).otherwise(F.col("_b"))
-    hi_vals = values(F.col("_hi_i"))
+    lo_vals = F.when(F.col("_lo").isNotNull(), values(F.col("_lo_v"))).otherwise(F.col("_b"))
+    hi_vals = values(F.col("_hi_v"))
     differs = F.lit(False)
     for c in shape.names():
         differs = differs | ~lo_vals[c].eqNullSafe(hi_vals[c])
