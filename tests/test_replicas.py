@@ -111,3 +111,13 @@ def test_net_changes_is_the_difference_of_two_cuts(spark, data_dir, size):
             want[k] = "update"
     res = {(r["source"], str(r["member_id"])): r["change"] for r in R.net_changes(spark, sf001).collect()}
     assert res == want
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_one_pass_multi_table_replay_equals_per_table_replays(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    many = R.replay_many(spark, folder, ["members", "rentals"])
+    for tbl in ("members", "rentals"):
+        one = R.replay_table(spark, folder, tbl)
+        assert got(many[tbl].rows) == got(one.rows)
+        assert got(many[tbl].outcomes) == got(one.outcomes)

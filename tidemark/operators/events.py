@@ -89,6 +89,15 @@ def table_events(log: DataFrame, catalog: DataFrame, tbl: str) -> DataFrame:
     return gate(ev, catalog.where(F.col("tbl") == tbl)).drop("tbl")
 
 
+def tables_events(log: DataFrame, catalog: DataFrame, tables: list[str]) -> DataFrame:
+    """Replay input for several tables at once (``tbl`` kept), gated by each
+    table's snapshot coordinate in each source."""
+    ev = log.where(F.col("tbl").isin(*tables)).select(
+        *EVENT_ID, "tbl", "op", "before", "after", "batch_id"
+    )
+    return gate(ev, catalog.where(F.col("tbl").isin(*tables)))
+
+
 def cut_before(events: DataFrame, seq: F.Column, pos: F.Column) -> DataFrame:
     """Events strictly before the coordinate (seq, pos)."""
     return events.where(before(F.col("log_seq"), F.col("log_pos"), seq, pos))

@@ -99,22 +99,27 @@ def needed_images_valid(op: Column, before_ok: Column, after_ok: Column) -> Colu
     )
 
 
-def to_touches(events: DataFrame, shape: TableShape) -> DataFrame:
+def to_touches(events: DataFrame, shape: TableShape, key_parts=None, kc: list[str] | None = None) -> DataFrame:
     """Explode events into per-key touches.
 
     ``events`` holds ``source, log_seq, log_pos, row_idx, op, before, after``;
     events whose needed image is not a JSON object, or lacks a key part, are
-    left out.
+    left out. ``key_parts(parsed_image)`` returns the key columns (by default
+    the shape's key fields); ``kc`` names them.
     """
-    kc = shape.kcols()
+    kc = shape.kcols() if kc is None else kc
+    if key_parts is None:
+        def key_parts(v: Column) -> list[Column]:
+            return [vfield(v, k) for k in shape.key]
     copy = ["batch_id"] if "batch_id" in events.columns else []
+    extra = ["tbl"] if "tbl" in events.columns else []
     # Each image is parsed once; key fields are read from the parsed value.
     ev = events.select(
-        *EVENT, *copy, "op", "after",
+        *EVENT, *copy, *extra, "op", "after",
         parse_image("before").alias("_bv"), parse_image("after").alias("_av"),
     )
-    bk = [vfield(F.col("_bv"), k) for k in shape.key]
-    ak = [vfield(F.col("_av"), k) for k in shape.key]
+    bk = key_parts(F.col("_bv"))
+    ak = key_parts(F.col("_av"))
     ok = needed_images_valid(F.col("op"), is_object(F.col("_bv")), is_object(F.col("_av")))
     bk_ok = F.lit(True)
     ak_ok = F.lit(True)
@@ -269,85 +274,73 @@ def base_rows(base: DataFrame, shape: TableShape) -> DataFrame:
     ).select("source", *kc, "_r.*")
 
 
-def replay(
-    base: DataFrame,
-    events: DataFrame,
-    shape: TableShape,
-    *,
-    upsert: bool = False,
-    max_rounds: int = 1000,
-) -> ReplayResult:
-    """Apply ``events`` to ``base`` per source, in coordinate order.
+def resolve(
+    touches: DataFrame, kc: list[str], base_keys: DataFrame, *, upsert: bool = False, max_rounds: int = 1000
+) -> tuple[DataFrame, int]:
+    """Decide which touches take effect.
 
-    ``base``: ``source`` plus the shape's columns (snapshot rows).
-    ``events``: ``source, log_seq, log_pos, row_idx, op, before, after``,
-    snapshot gate applied; with a ``batch_id`` column, copies of an event
-    may be present and the smallest batch id's copy counts.
-
-    ``upsert=True`` is the fast mode for logs consistent with their snapshot:
-    the last touch of a key wins, without presence checks.
+    ``touches`` are partitioned (``partition_touches``); ``base_keys`` holds
+    ``source, _k*`` of snapshot rows. Returns the touches with ``_pres``,
+    ``_d`` (key-move decision) and ``_eff``, and the number of rounds.
     """
-    kc = shape.kcols()
-    part = ["source", *kc]
-    # The partitioned touches feed the in-file scan, the file summaries and
-    # the final rows; they are kept (memory, spilling to disk) so the log is
-    # read, parsed and shuffled once.
-    touches = partition_touches(to_touches(events, shape), kc).persist(StorageLevel.MEMORY_AND_DISK)
-    brows = base_rows(base, shape)
-    rounds = 0
-
     if upsert:
         t = touches.withColumn("_pres", F.lit(None).cast("boolean")).withColumn(
-            "_eff", F.lit(True)
-        )
+            "_d", F.lit(None).cast("boolean")
+        ).withColumn("_eff", F.lit(True))
+        return t, 0
+    # Pass 1 takes every key move as effective.
+    t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
+    t = _scan(t, kc, base_keys)
+    # Usually every move takes effect and one count settles it; the
+    # decisions are only materialised when some did not.
+    rounds = 1
+    changed = _decisions(t.where("_mvkey")).where(~F.col("_eff")).count()
+    eff_of = (
+        F.when(F.col("role") == INS, ~F.col("_pres"))
+        .when(F.col("role").isin(DEL, UPD), F.col("_pres"))
+        .otherwise(F.coalesce(F.col("_d"), F.lit(False)))
+    )
+    cols = [*EVENT, "op", *kc, "role", "image", "_pres", "_d"]
+    if not changed:
+        # Every move took effect: pass 1 is the serial result.
+        t = t.withColumn("_d", F.when(F.col("role").isin(OUT, IN), F.lit(True))).select(*cols)
     else:
-        # Pass 1 takes every key move as effective.
-        t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
-        t = _scan(t, kc, brows.select(*part))
-        # Usually every move takes effect and one count settles it; the
-        # decisions are only materialised when some did not.
-        rounds = 1
-        changed = _decisions(t.where("_mvkey")).where(~F.col("_eff")).count()
-        eff_of = (
-            F.when(F.col("role") == INS, ~F.col("_pres"))
-            .when(F.col("role").isin(DEL, UPD), F.col("_pres"))
-            .otherwise(F.coalesce(F.col("_d"), F.lit(False)))
-        )
-        cols = [*EVENT, "op", *kc, "role", "image", "_pres", "_d"]
-        if not changed:
-            # Every move took effect: pass 1 is the serial result.
-            t = t.withColumn("_d", F.when(F.col("role").isin(OUT, IN), F.lit(True))).select(*cols)
-        else:
-            # Re-scan only the keys that take part in a move until the
-            # decisions settle.
-            # Every round starts from the materialised touches of pass 1 and
-            # the latest materialised decisions, so the plan stays the same
-            # size however many rounds the moves need.
-            mk0 = cut_lineage(t.where("_mvkey"))
-            dec = cut_lineage(_decisions(mk0))
-            stable = t.where(~F.col("_mvkey"))
-            while changed and rounds < max_rounds:
-                mk = _scan(_with_decisions(mk0, dec), kc, None)
-                new = cut_lineage(_decisions(mk))
-                changed = (
-                    new.alias("n")
-                    .join(dec.alias("o"), list(EVENT))
-                    .where(F.col("n._eff") != F.col("o._eff"))
-                    .count()
-                )
-                dec = new
-                rounds += 1
-            if changed:
-                raise RuntimeError("key moves did not settle within max_rounds")
-            mk = _with_decisions(mk, dec)
-            t = (
-                stable.withColumn("_d", F.lit(None).cast("boolean"))
-                .select(*cols)
-                .unionByName(mk.select(*cols))
+        # Re-scan only the keys that take part in a move until the
+        # decisions settle. Every round starts from the materialised touches
+        # of pass 1 and the latest materialised decisions, so the plan stays
+        # the same size however many rounds the moves need.
+        mk0 = cut_lineage(t.where("_mvkey"))
+        dec = cut_lineage(_decisions(mk0))
+        stable = t.where(~F.col("_mvkey"))
+        mk = mk0
+        while changed and rounds < max_rounds:
+            mk = _scan(_with_decisions(mk0, dec), kc, None)
+            new = cut_lineage(_decisions(mk))
+            changed = (
+                new.alias("n")
+                .join(dec.alias("o"), list(EVENT))
+                .where(F.col("n._eff") != F.col("o._eff"))
+                .count()
             )
-        t = t.withColumn("_eff", eff_of)
+            dec = new
+            rounds += 1
+        if changed:
+            raise RuntimeError("key moves did not settle within max_rounds")
+        mk = _with_decisions(mk, dec)
+        t = (
+            stable.withColumn("_d", F.lit(None).cast("boolean"))
+            .select(*cols)
+            .unionByName(mk.select(*cols))
+        )
+    return t.withColumn("_eff", eff_of), rounds
+
 
-    last = (
+def winners(t: DataFrame, kc: list[str]) -> DataFrame:
+    """Per touched key, the last effective touch: role, image, coordinate.
+    ``max_by`` aggregates partially before the shuffle, so a hot key
+    collapses on the map side."""
+    part = ["source", *kc]
+    return (
         t.where("_eff")
         .groupBy(*part)
         .agg(
@@ -358,19 +351,146 @@ def replay(
         )
         .select(*part, "_w.role", "_w.image", "_w.log_seq", "_w.log_pos", "_w.row_idx")
     )
-    kept = brows.join(last.select(*part), part, "left_anti").select("source", *shape.names())
-    asserted = _parse_rows(last.where(F.col("role").isin(INS, UPD, IN)), shape)
-    rows = kept.unionByName(asserted)
 
+
+def outcomes_of(t: DataFrame, kc: list[str]) -> DataFrame:
+    """One row per event: applied, conflict or no_match, with its key text."""
     kind = (
         F.when(F.col("_eff"), F.lit("applied"))
         .when(F.col("role") == INS, F.lit("conflict"))
         .when(F.col("role").isin(DEL, UPD), F.lit("no_match"))
         .when(F.col("role") == OUT, F.when(F.col("_pres"), "conflict").otherwise("no_match"))
     )
-    outcomes = t.where(F.col("role") != IN).select(
+    return t.where(F.col("role") != IN).select(
         *EVENT, "op", kind.alias("kind"), key_text([F.col(k) for k in kc]).alias("key_text")
     )
+
+
+def live_rows(brows: DataFrame, last: DataFrame, shape: TableShape, kc: list[str]) -> DataFrame:
+    """Snapshot rows of keys never effectively touched, plus the asserted
+    rows of the last effective touches."""
+    part = ["source", *kc]
+    kept = brows.join(last.select(*part), part, "left_anti").select("source", *shape.names())
+    asserted = _parse_rows(last.where(F.col("role").isin(INS, UPD, IN)), shape)
+    return kept.unionByName(asserted)
+
+
+def replay(
+    base: DataFrame,
+    events: DataFrame,
+    shape: TableShape,
+    *,
+    upsert: bool = False,
+    max_rounds: int = 1000,
+) -> ReplayResult:
+    """Apply ``events`` to ``base`` per source, in coordinate order.
+
+    ``base``: ``source`` plus the shape's columns (snapshot rows).
+    ``events``: ``source, log_seq, log_pos, row_idx, op, before, after``,
+    snapshot gate applied; with a ``batch_id`` column, copies of an event
+    may be present and the smallest batch id's copy counts.
+
+    ``upsert=True`` is the fast mode for logs consistent with their snapshot:
+    the last touch of a key wins, without presence checks.
+    """
+    kc = shape.kcols()
+    part = ["source", *kc]
+    # The partitioned touches feed the in-file scan, the file summaries and
+    # the final rows; they are kept (memory, spilling to disk) so the log is
+    # read, parsed and shuffled once.
+    touches = partition_touches(to_touches(events.drop("tbl") if "tbl" in events.columns else events, shape), kc)
+    touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
+    brows = base_rows(base, shape)
+    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert, max_rounds=max_rounds)
+    last = winners(t, kc)
     return ReplayResult(
-        rows=rows, touches=t, outcomes=outcomes, rounds=rounds, extra={"winners": last}
+        rows=live_rows(brows, last, shape, kc),
+        touches=t,
+        outcomes=outcomes_of(t, kc),
+        rounds=rounds,
+        extra={"winners": last},
+    )
+
+
+NS_SEP = "\u0001"
+
+
+def replay_tables(
+    bases: dict[str, DataFrame],
+    events: DataFrame,
+    shapes: dict[str, TableShape],
+    *,
+    max_rounds: int = 1000,
+) -> dict[str, ReplayResult]:
+    """Replay one interleaved log into several tables in a single pass.
+
+    ``events`` carries ``tbl``. The table joins the source in the key's
+    namespace and every table's key parts fill the same key columns (padded
+    with an empty part for shorter keys; parts are never concatenated), so
+    the log is read, parsed and shuffled once for all tables and key moves
+    are settled together. Each table's rows come from its own snapshot.
+    """
+    width = max(len(s.key) for s in shapes.values())
+    kc = [f"_k{i}" for i in range(width)]
+    part = ["source", *kc]
+    names = sorted(shapes)
+
+    def key_parts(v: Column) -> list[Column]:
+        out = []
+        for i in range(width):
+            expr = None
+            for tbl in names:
+                key = shapes[tbl].key
+                value = vfield(v, key[i]) if i < len(key) else F.lit("")
+                cond = F.col("tbl") == tbl
+                expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+            out.append(expr)
+        return out
+
+    ev = events.where(F.col("tbl").isin(*names)).withColumn(
+        "source", F.concat_ws(NS_SEP, "source", "tbl")
     )
+    touches = partition_touches(to_touches(ev, shapes[names[0]], key_parts, kc).drop("tbl"), kc)
+    touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def namespaced(tbl: str) -> DataFrame:
+        shape = shapes[tbl]
+        b = base_rows(bases[tbl], shape).withColumn("_ns", F.concat_ws(NS_SEP, "source", F.lit(tbl)))
+        pads = [F.lit("").alias(k) for k in kc[len(shape.key):]]
+        return b.select(F.col("_ns").alias("source"), *[F.col(k) for k in shape.kcols()], *pads, "source", *shape.names()).toDF(
+            "source", *kc, "_source", *shape.names()
+        )
+
+    ns_bases = {tbl: namespaced(tbl) for tbl in names}
+    base_keys = None
+    for tbl in names:
+        k = ns_bases[tbl].select(*part)
+        base_keys = k if base_keys is None else base_keys.unionByName(k)
+    t, rounds = resolve(touches, kc, base_keys, max_rounds=max_rounds)
+    last = winners(t, kc)
+    out = {}
+    for tbl in names:
+        shape = shapes[tbl]
+        prefix = F.lit(tbl)
+        mine_t = t.where(F.split(F.col("source"), NS_SEP)[1] == prefix)
+        mine_last = last.where(F.split(F.col("source"), NS_SEP)[1] == prefix)
+        kept = ns_bases[tbl].join(mine_last.select(*part), part, "left_anti").select(
+            F.col("_source").alias("source"), *shape.names()
+        )
+        asserted = _parse_rows(
+            mine_last.where(F.col("role").isin(INS, UPD, IN)).withColumn(
+                "source", F.split(F.col("source"), NS_SEP)[0]
+            ),
+            shape,
+        )
+        outcomes = outcomes_of(mine_t, kc[: len(shape.key)]).withColumn(
+            "source", F.split(F.col("source"), NS_SEP)[0]
+        )
+        out[tbl] = ReplayResult(
+            rows=kept.unionByName(asserted),
+            touches=mine_t,
+            outcomes=outcomes,
+            rounds=rounds,
+            extra={"winners": mine_last},
+        )
+    return out

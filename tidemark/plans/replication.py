@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.coords import before
 from tidemark.functions.images import parse_image, vfield
-from tidemark.operators.events import bounded_broadcast, table_events
+from tidemark.operators.events import bounded_broadcast, table_events, tables_events
 from tidemark.operators.history import move_chains, versions
-from tidemark.operators.replay import IN, INS, UPD, ReplayResult, base_rows, replay
+from tidemark.operators.replay import IN, INS, UPD, ReplayResult, base_rows, replay, replay_tables
 from tidemark.plans.audit import batch_counters
 from tidemark.plans.shapes import MEMBERS, SHAPES
 from tidemark.sources.sinks import publish_version, work_folder, write_table
@@ -37,6 +37,16 @@ def replay_table(
     return replay(getattr(t, tbl), events, shape, upsert=upsert)
 
 
+def replay_many(
+    spark: SparkSession, folder: str, tables: list[str], *, log: DataFrame | None = None
+) -> dict[str, ReplayResult]:
+    """Replay the staged log (or ``log``) onto several tables in one pass."""
+    t = Tables(spark, folder)
+    log = t.row_changes if log is None else log
+    events = tables_events(log, t.table_catalog, tables)
+    return replay_tables({x: getattr(t, x) for x in tables}, events, {x: SHAPES[x] for x in tables})
+
+
 def replay_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members replica of every source after the whole staged log."""
     return replay_table(spark, folder, "members").rows
@@ -55,8 +65,7 @@ def replay_upsert_members(spark: SparkSession, folder: str) -> DataFrame:
 def replay_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Events without effect: conflicts (key present) and no-matches (key absent)."""
     out = []
-    for tbl in ("members", "rentals"):
-        res = replay_table(spark, folder, tbl)
+    for tbl, res in sorted(replay_many(spark, folder, ["members", "rentals"]).items()):
         out.append(
             res.outcomes.where(F.col("kind") != "applied").select(
                 "source",
@@ -210,8 +219,9 @@ def sequence_high_water(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphans_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Live rentals whose member reference names no live member of the source."""
-    members = replay_members(spark, folder).select("source", "member_id")
-    rentals = replay_rentals(spark, folder).where(F.col("member_id").isNotNull())
+    res = replay_many(spark, folder, ["members", "rentals"])
+    members = res["members"].rows.select("source", "member_id")
+    rentals = res["rentals"].rows.where(F.col("member_id").isNotNull())
     return rentals.join(members, ["source", "member_id"], "left_anti").select(
         "source", "store_id", "rental_no", "member_id"
     )
@@ -228,10 +238,7 @@ def replay_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Replay one interleaved log into every registered keyed table, publish
     the replicas as a new version, and report sizes and event outcomes."""
     cat = Tables(spark, folder).table_catalog
-    results = {}
-    for tbl in _keyed_tables(spark, folder):
-        if tbl in SHAPES:
-            results[tbl] = replay_table(spark, folder, tbl)
+    results = replay_many(spark, folder, [x for x in _keyed_tables(spark, folder) if x in SHAPES])
     doc = publish_version(
         spark, work_folder(spark, "replicas"), {k: r.rows for k, r in results.items()}, {"job": "replay_all_tables"}
     )
@@ -271,13 +278,11 @@ def replay_staged_log(spark: SparkSession, folder: str) -> DataFrame:
     closed = t.batch_ledger.where("processed").select("batch_id")
     log = t.row_changes.join(closed, "batch_id", "left_semi")
     root = work_folder(spark, "replay_staged_log")
-    results, conflicts = {}, []
-    for tbl in _keyed_tables(spark, folder):
-        if tbl not in SHAPES:
-            continue
-        res = replay_table(spark, folder, tbl, log=log)
-        results[tbl] = res
-        conflicts.append(res.outcomes.where(F.col("kind") == "conflict").withColumn("tbl", F.lit(tbl)))
+    results = replay_many(spark, folder, [x for x in _keyed_tables(spark, folder) if x in SHAPES], log=log)
+    conflicts = [
+        res.outcomes.where(F.col("kind") == "conflict").withColumn("tbl", F.lit(tbl))
+        for tbl, res in sorted(results.items())
+    ]
     q = conflicts[0]
     for c in conflicts[1:]:
         q = q.unionByName(c)
