@@ -288,13 +288,16 @@ def resolve(
             "_d", F.lit(None).cast("boolean")
         ).withColumn("_eff", F.lit(True))
         return t, 0
-    # Pass 1 takes every key move as effective.
+    # Pass 1 takes every key move as effective. Its result feeds the
+    # decisions, the final rows and the outcomes, so it is kept (memory,
+    # spilling to disk); the count below computes it in full.
     t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
-    t = _scan(t, kc, base_keys)
+    t = _scan(t, kc, base_keys).persist(StorageLevel.MEMORY_AND_DISK)
     # Usually every move takes effect and one count settles it; the
     # decisions are only materialised when some did not.
     rounds = 1
     changed = _decisions(t.where("_mvkey")).where(~F.col("_eff")).count()
+    touches.unpersist()
     eff_of = (
         F.when(F.col("role") == INS, ~F.col("_pres"))
         .when(F.col("role").isin(DEL, UPD), F.col("_pres"))
