@@ -87,6 +87,12 @@ class ReplayResult:
     outcomes: DataFrame
     rounds: int = 0
     extra: dict = dc_field(default_factory=dict)
+    cached: list = dc_field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the replay's persisted intermediates once its outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def needed_images_valid(op: Column, before_ok: Column, after_ok: Column) -> Column:
@@ -275,7 +281,13 @@ def base_rows(base: DataFrame, shape: TableShape) -> DataFrame:
 
 
 def resolve(
-    touches: DataFrame, kc: list[str], base_keys: DataFrame, *, upsert: bool = False, max_rounds: int = 1000
+    touches: DataFrame,
+    kc: list[str],
+    base_keys: DataFrame,
+    *,
+    upsert: bool = False,
+    max_rounds: int = 1000,
+    cache: list | None = None,
 ) -> tuple[DataFrame, int]:
     """Decide which touches take effect.
 
@@ -293,6 +305,8 @@ def resolve(
     # spilling to disk); the count below computes it in full.
     t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
     t = _scan(t, kc, base_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    if cache is not None:
+        cache.append(t)
     # Usually every move takes effect and one count settles it; the
     # decisions are only materialised when some did not.
     rounds = 1
@@ -404,7 +418,8 @@ def replay(
     touches = partition_touches(to_touches(events.drop("tbl") if "tbl" in events.columns else events, shape), kc)
     touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
     brows = base_rows(base, shape)
-    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert, max_rounds=max_rounds)
+    cache = [touches]
+    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert, max_rounds=max_rounds, cache=cache)
     last = winners(t, kc)
     return ReplayResult(
         rows=live_rows(brows, last, shape, kc),
@@ -412,6 +427,7 @@ def replay(
         outcomes=outcomes_of(t, kc),
         rounds=rounds,
         extra={"winners": last},
+        cached=cache,
     )
 
 
@@ -469,7 +485,8 @@ def replay_tables(
     for tbl in names:
         k = ns_bases[tbl].select(*part)
         base_keys = k if base_keys is None else base_keys.unionByName(k)
-    t, rounds = resolve(touches, kc, base_keys, max_rounds=max_rounds)
+    cache = [touches]
+    t, rounds = resolve(touches, kc, base_keys, max_rounds=max_rounds, cache=cache)
     last = winners(t, kc)
     out = {}
     for tbl in names:
@@ -495,5 +512,6 @@ def replay_tables(
             outcomes=outcomes,
             rounds=rounds,
             extra={"winners": mine_last},
+            cached=cache,
         )
     return out
