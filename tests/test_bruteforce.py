@@ -202,3 +202,8 @@ def test_create_drop_and_freeze(spark, sf001):
     for r in live:
         if (r["source"], r["tbl"]) in fr:
             assert fr[(r["source"], r["tbl"])]["kept_rows"] == r["count"]
+
+
+def test_init_replica_allow_list(spark, sf001):
+    rep = S.init_replica(spark, sf001, only=("rentals",)).collect()
+    assert {r["tbl"] for r in rep} == {"rentals"}
