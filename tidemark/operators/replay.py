@@ -449,6 +449,8 @@ def replay_tables(
     the log is read, parsed and shuffled once for all tables and key moves
     are settled together. Each table's rows come from its own snapshot.
     """
+    if not shapes:
+        return {}
     width = max(len(s.key) for s in shapes.values())
     kc = [f"_k{i}" for i in range(width)]
     part = ["source", *kc]

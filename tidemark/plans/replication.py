@@ -245,9 +245,19 @@ def replay_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     reports = [
         _report(r, tbl, spark.read.parquet(doc["tables"][tbl]), cat) for tbl, r in results.items()
     ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+    return _union(reports, REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = "source string, tbl string, live_rows bigint, applied bigint, conflicts bigint, no_match bigint"
+
+
+def _union(frames: list[DataFrame], empty_schema: str | None) -> DataFrame:
+    """Union by name; an empty frame of ``empty_schema`` when there is none."""
+    if not frames:
+        return SparkSession.getActiveSession().createDataFrame([], empty_schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
 
 
@@ -283,10 +293,9 @@ def replay_staged_log(spark: SparkSession, folder: str) -> DataFrame:
         res.outcomes.where(F.col("kind") == "conflict").withColumn("tbl", F.lit(tbl))
         for tbl, res in sorted(results.items())
     ]
-    q = conflicts[0]
-    for c in conflicts[1:]:
-        q = q.unionByName(c)
-    write_table(q.withColumn("quarantined_at", F.current_timestamp()), f"{root}/quarantine", mode="append")
+    if conflicts:
+        q = _union(conflicts, None)
+        write_table(q.withColumn("quarantined_at", F.current_timestamp()), f"{root}/quarantine", mode="append")
     doc = publish_version(
         spark, f"{root}/replicas", {k: r.rows for k, r in results.items()}, {"job": "replay_staged_log"}
     )
@@ -299,10 +308,7 @@ def replay_staged_log(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("replayed", F.col("replayed") | F.col("processed"))
     write_table(marked, f"{root}/ledger")
     write_table(batch_counters(spark, folder).join(closed, "batch_id", "left_semi"), f"{root}/batch_counters")
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.select("source", "tbl", "live_rows", "conflicts")
+    return _union(reports, REPORT_SCHEMA).select("source", "tbl", "live_rows", "conflicts")
 
 
 def sync_tables(
