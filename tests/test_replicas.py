@@ -62,16 +62,22 @@ def test_replay_rentals(spark, data_dir, size):
     assert got(R.replay_rentals(spark, folder)) == serial(folder, "rentals")
 
 
-def test_replay_upsert_members(spark, sf001):
-    assert got(R.replay_upsert_members(spark, sf001)) == serial(sf001, "members", upsert=True)
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_replay_upsert_members(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    assert got(R.replay_upsert_members(spark, folder)) == serial(folder, "members", upsert=True)
 
 
-def test_replica_as_of(spark, sf001):
-    assert got(R.replica_as_of(spark, sf001)) == serial(sf001, "members", cut=14)
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_replica_as_of(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    assert got(R.replica_as_of(spark, folder)) == serial(folder, "members", cut=14)
 
 
-def test_sync_tables_equals_replay_of_the_source(spark, sf001):
-    assert got(R.sync_tables(spark, sf001)) == serial(sf001, "rentals", sources={"shop_us"})
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_sync_tables_equals_replay_of_the_source(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    assert got(R.sync_tables(spark, folder)) == serial(folder, "rentals", sources={"shop_us"})
 
 
 def test_consolidate_restricted_to_one_source_equals_its_replay(spark, sf001):
