@@ -172,6 +172,17 @@ def member_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rental_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each rentals row (two-column key) with the
+    coordinates bounding it."""
+    res = replay_table(spark, folder, "rentals")
+    v = versions(res, Tables(spark, folder).rentals, SHAPES["rentals"])
+    return v.select(
+        "source", "store_id", "rental_no", "from_seq", "from_pos", "from_idx", "to_seq", "to_pos", "to_idx",
+        "member_id", "returned_at", "amount", "state",
+    )
+
+
 def key_move_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Members whose key changed, followed from first key to final key."""
     res = replay_table(spark, folder, "members")
