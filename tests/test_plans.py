@@ -25,3 +25,16 @@ def test_replay_scan_is_pruned_and_filtered_at_the_reader(spark, sf001):
 def test_registry_is_broadcast(spark, sf001):
     plan = _plan(logs.consistency_gate(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_replay_partitions_touches_by_key_and_log_file(spark, sf001):
+    from tidemark.operators.replay import partition_touches, to_touches
+    from tidemark.plans.shapes import MEMBERS
+
+    events = spark.read.parquet(f"{sf001}/row_changes.parquet").where("tbl = 'members'")
+    touches = partition_touches(to_touches(events.drop("tbl"), MEMBERS), MEMBERS.kcols())
+    plan = _plan(touches)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # One exchange, on (source, key, log file); copy removal needs no other.
+    assert len(exchanges) == 1
+    assert "source" in exchanges[0] and "_k0" in exchanges[0] and "log_seq" in exchanges[0]
