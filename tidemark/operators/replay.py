@@ -31,6 +31,12 @@ checkpointed to the shared checkpoint folder.
 The final row of a key is the image of its last *effective* touch, found
 with ``max_by`` (map-side partial aggregation, so hot keys collapse before
 the shuffle). Keys never touched keep their snapshot row.
+
+Touches are hash partitioned once by (source, key, log file); copies of an
+event meet in that partitioning and are removed there, and the presence
+scan and file summaries need no further exchange. ``replay_tables`` runs
+several tables through one such pass by folding the table into the key's
+namespace.
 """
 
 from __future__ import annotations
