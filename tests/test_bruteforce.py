@@ -207,3 +207,17 @@ def test_create_drop_and_freeze(spark, sf001):
 def test_init_replica_allow_list(spark, sf001):
     rep = S.init_replica(spark, sf001, only=("rentals",)).collect()
     assert {r["tbl"] for r in rep} == {"rentals"}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_init_replica_matches_conform_and_key_groups(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    rep = {(r["source"], r["tbl"]): r for r in S.init_replica(spark, folder).collect()}
+    for tbl, job, key in (("members", S.conform_members, ["member_id"]), ("rentals", S.conform_rentals, ["store_id", "rental_no"])):
+        loaded = job(spark, folder).toPandas()
+        for src, g in loaded.groupby("source"):
+            sizes = g.groupby(key, dropna=False).size()
+            nulls = g[key].isna().any(axis=1).groupby([g[k] for k in key], dropna=False).any() if len(g) else []
+            bad = sum(1 for k, n in sizes.items() if n > 1 or (nulls[k] if len(nulls) else False))
+            assert rep[(src, tbl)]["rows_loaded"] == len(g)
+            assert rep[(src, tbl)]["key_violations"] == bad
