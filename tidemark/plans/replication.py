@@ -379,6 +379,9 @@ def sync_tables(
         ),
         f"{root}/report",
     )
+    if not outs:
+        shape = SHAPES["rentals"]
+        return spark.createDataFrame([], "source string, " + ", ".join(f"{c} {t}" for c, t in shape.columns))
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o, allowMissingColumns=True)
