@@ -4,6 +4,7 @@ import base64
 import json
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.convert import ColumnSpec, conform
@@ -59,7 +60,9 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert '"6","NULL"' in text and '"7",NULL' in text and '"1","with ""quotes"""' in text
 
 
-def test_members_csv_round_trip(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_members_csv_round_trip(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     rt = S.csv_round_trip_members(spark, sf001)
     m = spark.read.parquet(f"{sf001}/members.parquet").distinct()
     from tidemark.functions.images import bytes_to_unsigned
