@@ -69,7 +69,9 @@ def test_unpivot_images(spark, sf001):
     assert got == want
 
 
-def test_encode_images_every_row(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_encode_images_every_row(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     dump = pd.read_parquet(f"{sf001}/members.parquet")
     want = {}
     for r in dump.to_dict("records"):

@@ -86,7 +86,9 @@ def test_encode_decode_images(spark, sf001):
     assert set(img) == set(dump.columns) - {"source"}
 
 
-def test_hex_and_bits(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_hex_and_bits(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     h = S.hex_columns(spark, sf001).toPandas()
     b = S.bit_columns(spark, sf001).toPandas()
     dump = pd.read_parquet(f"{sf001}/members.parquet")
