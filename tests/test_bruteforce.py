@@ -53,7 +53,9 @@ def test_decode_images(spark, data_dir, size):
     assert got == want
 
 
-def test_unpivot_images(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_unpivot_images(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     want = set()
     for r in _events(sf001, "members", ["update"]).itertuples():
         b, a = parse(r.before), parse(r.after)
@@ -160,7 +162,9 @@ def test_init_replica_counts(spark, sf001):
                 assert r["rows_loaded"] + r["rows_rejected"] == len(g)
 
 
-def test_replay_conflicts_match_serial_outcomes(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_replay_conflicts_match_serial_outcomes(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     want = set()
     for tbl, key in (("members", ["member_id"]), ("rentals", ["store_id", "rental_no"])):
         rc = _events(sf001, tbl, ["insert", "update", "delete"])
