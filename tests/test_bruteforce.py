@@ -187,7 +187,9 @@ def test_replay_conflicts_match_serial_outcomes(spark, data_dir, size):
     assert got == want
 
 
-def test_high_water_and_orphans(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_high_water_and_orphans(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     members = serial(sf001, "members")
     rentals = serial(sf001, "rentals")
     hw = {(r["source"], r["column_name"]): r["high_water"] for r in R.sequence_high_water(spark, sf001).collect()}
