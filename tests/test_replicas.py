@@ -87,7 +87,9 @@ def test_consolidate_restricted_to_one_source_equals_its_replay(spark, sf001):
     assert one == sorted(alone, key=repr)
 
 
-def test_replay_staged_log_counts_closed_batches_only(spark, sf001):
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_replay_staged_log_counts_closed_batches_only(spark, data_dir, size):
+    sf001 = f"{data_dir}/{size}"
     report = {(r["source"], r["tbl"]): r["live_rows"] for r in R.replay_staged_log(spark, sf001).collect()}
     exp = serial(sf001, "members", closed_only=True)
     for src in {r[0] for r in exp}:
