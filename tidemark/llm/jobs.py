@@ -6,10 +6,14 @@ document or page.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, toxicity
+from tidemark.llm import cleaning, decontamination, language, token_files, tokens, toxicity
+from tidemark.session import checkpoint_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +65,24 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base statistics of each document and whether it survives line cleaning."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return cleaning.clean_lines(docs, keep=["doc_id"]).drop("text", "n_lost_words")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and what of it fits 512 of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = tokens.count_tokens(docs, path, budget=512, keep=["doc_id", "n_bytes"])
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "fit_chars")
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files, then list its documents from them."""
+    return tokenized(table(spark, folder, "documents"))
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Token files of ``docs`` under the shared folder, read back as an index."""
+    spark = docs.sparkSession
+    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return token_files.read_index(spark, path)
