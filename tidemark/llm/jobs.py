@@ -12,9 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, token_files, tokens, toxicity
+from tidemark.llm import cleaning, decontamination, language, mixing, token_files, tokens, toxicity, urls
 from tidemark.session import checkpoint_dir
 
+WORD = r"[^\x20\x09-\x0D]+"
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -86,3 +89,18 @@ def tokenized(docs: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     return token_files.read_index(spark, path)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times the corpus takes of each document."""
+    docs = table(spark, folder, "documents")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select("doc_id", F.array("source").alias("sources"), size.alias("size"))
+    mixed = mixing.mix(sized, weights=[3, 1, 2], share=1.5, copies=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("uses")).alias("taken"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by host and path rules and its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return urls.judge(table(spark, folder, "pages"), rules)
