@@ -27,6 +27,8 @@ BLOCK_IDS = 1 << 20
 """Ids after which a block is closed; a longer document has a block of its own."""
 SAMPLE = 64
 WORD = re.compile(r"[^\t-\r ]+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+"""Characters that ``str.split`` takes for white space and tokenizers do not."""
 
 BLOCKS = (
     "part int, block int, doc_ids array<bigint>, ids binary, id_bytes int, "
@@ -79,6 +81,13 @@ class EliasFano(NamedTuple):
         return (ones - np.arange(self.n) << self.low_bits) + self._low(0, self.n)
 
 
+def words_of(text: str) -> list[str]:
+    """Parts of a text that are tokenized alone; ASCII in lower case, so that more of them repeat."""
+    if any(s in text for s in SEPARATORS):
+        return WORD.findall(text)
+    return text.lower().split() if text.isascii() and "<|" not in text else text.split()
+
+
 @lru_cache(maxsize=4)
 def word_ids(path: str, kind: str) -> ChunkMemory:
     return ChunkMemory(path, lambda ids: np.array(ids, kind).tobytes())
@@ -96,8 +105,8 @@ def close_block(part: int, block: int, docs: list[tuple[int | None, bytes]], wid
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode all texts and write them to ``path`` in ascending ``doc_id`` order.
 
-    The tokenizer must drop white space, so that words can be encoded one by
-    one; its file must be readable by every worker. Each document ends with
+    The tokenizer must ignore white space and case, so that words can be encoded
+    one by one; its file must be readable by every worker. Each document ends with
     ``end_id``; null and empty texts have only that. Rows without an id come
     first; rows with the same id are ordered by text.
     """
@@ -109,9 +118,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         for batch in batches:
             for rows, texts in slices(batch, "text"):
                 part = rows["part"][0].as_py()
-                found = memory.look_up([WORD.findall(text) for text in texts.texts.to_pylist()])
-                for doc, words in zip(rows["doc_id"].to_pylist(), found, strict=True):
-                    open_docs.append((doc, b"".join([*words, end])))
+                for doc, text in zip(rows["doc_id"].to_pylist(), texts.texts.to_pylist(), strict=True):
+                    open_docs.append((doc, b"".join(memory.look_up(words_of(text))) + end))
                     size += len(open_docs[-1][1])
                     if size >= BLOCK_IDS * width:
                         yield close_block(part, block, open_docs, width)
