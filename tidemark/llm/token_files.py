@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import slices
@@ -31,7 +31,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 """Characters that ``str.split`` takes for white space and tokenizers do not."""
 
 BLOCKS = (
-    "part int, block int, doc_ids array<bigint>, ids binary, id_bytes int, "
+    "part int, part_start bigint, doc_ids array<bigint>, ids binary, id_bytes int, "
     "n_ids bigint, low_bits int, low binary, high binary, samples binary"
 )
 
@@ -93,11 +93,11 @@ def word_ids(path: str, kind: str) -> ChunkMemory:
     return ChunkMemory(path, lambda ids: np.array(ids, kind).tobytes())
 
 
-def close_block(part: int, block: int, docs: list[tuple[int | None, bytes]], width: int) -> pa.RecordBatch:
+def close_block(part: int, start: int, docs: list[tuple[int | None, bytes]], width: int) -> pa.RecordBatch:
     bounds = EliasFano.encode(np.cumsum([0, *(len(ids) // width for _, ids in docs)]))
     ids = b"".join(ids for _, ids in docs)
-    row = [part, block, [doc for doc, _ in docs], ids, width, len(ids) // width, *bounds[1:]]
-    types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 3]
+    row = [part, start, [doc for doc, _ in docs], ids, width, len(ids) // width, *bounds[1:]]
+    types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 3]
     names = [field.split()[0] for field in BLOCKS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=names)
 
@@ -114,7 +114,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = 2 if max(load(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         memory, end = word_ids(tokenizer, f"<u{width}"), end_id.to_bytes(width, "little")
-        part, block, size, open_docs = 0, 0, 0, []
+        part, start, size, open_docs = 0, 0, 0, []
         for batch in batches:
             for rows, texts in slices(batch, "text"):
                 part = rows["part"][0].as_py()
@@ -122,10 +122,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
                     open_docs.append((doc, b"".join(memory.look_up(words_of(text))) + end))
                     size += len(open_docs[-1][1])
                     if size >= BLOCK_IDS * width:
-                        yield close_block(part, block, open_docs, width)
-                        block, size, open_docs = block + 1, 0, []
+                        yield close_block(part, start, open_docs, width)
+                        start, size, open_docs = start + size // width, 0, []
         if open_docs:
-            yield close_block(part, block, open_docs, width)
+            yield close_block(part, start, open_docs, width)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, BLOCKS)
@@ -133,15 +133,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks with ``start``, the number of ids in all blocks before."""
+    """The blocks with ``start``, the number of ids in all blocks before.
+
+    The driver holds one number per task that wrote.
+    """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
     before = np.cumsum([0, *(r["n"] for r in sizes)]).tolist()
-    parts = spark.createDataFrame([(r["part"], b) for r, b in zip(sizes, before, strict=False)], "part int, part_start bigint")
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("block_start"))
-    starts = starts.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("start"))
-    return blocks.join(starts, ["part", "block"])
+    parts = spark.createDataFrame([(r["part"], b) for r, b in zip(sizes, before, strict=False)], "part int, earlier bigint")
+    return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("earlier") + F.col("part_start"))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
