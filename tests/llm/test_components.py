@@ -5,20 +5,7 @@ import random
 import pytest
 
 from tidemark.llm.components import components
-
-
-def union_find(links):
-    parent = {x: x for link in links for x in link}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-
-    for a, b in links:
-        a, b = sorted((find(a), find(b)))
-        parent[b] = a
-    return {x: find(x) for x in parent}
+from union_find import union_find
 
 
 @pytest.mark.parametrize("shape", ["chain", "star", "random", "none"])

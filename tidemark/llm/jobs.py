@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, mixing, token_files, tokens, toxicity, urls
+from tidemark.llm import cleaning, decontamination, language, mixing, similarity, token_files, tokens, toxicity, urls
 from tidemark.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -104,3 +104,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by host and path rules and its aliases."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return urls.judge(table(spark, folder, "pages"), rules)
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    return similarity.similar_documents(table(spark, folder, "documents"))

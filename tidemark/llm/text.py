@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 18
-"""Text handled at a time; a longer text forms a slice of its own."""
+SLICE_BYTES, SLICE_ROWS = 1 << 18, 1 << 16
+"""Most text and rows handled at a time; a longer text forms a slice of its own."""
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -162,7 +162,7 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, S
     start = 0
     while start < len(sizes):
         done = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+        stop = min(max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right"))), start + SLICE_ROWS)
         yield batch.slice(start, stop - start), Slice(column.slice(start, stop - start))
         start = stop
 
