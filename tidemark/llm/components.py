@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import cut_lineage
+from tidemark.llm.storage import saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,18 +24,18 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     pairs = F.array(F.struct(F.col(a).alias("a"), F.col(b).alias("b")), F.struct(F.col(b).alias("a"), F.col(a).alias("b")))
-    edges = cut_lineage(links.dropna().select(F.inline(pairs)).distinct())
+    edges = saved(links.dropna().select(F.inline(pairs)).distinct())
     labels, turn = None, 0
     while labels is None or not edges.isEmpty():
         rank = lambda c, turn=turn: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("order"), F.col(c).alias("head"))
         nearest = edges.groupBy("a").agg(F.min(rank("b")).alias("near"))
-        head = cut_lineage(nearest.select("a", F.least("near", rank("a"))["head"].alias("head")))
-        labels = head.withColumnsRenamed({"a": "node"}) if labels is None else cut_lineage(
+        head = saved(nearest.select("a", F.least("near", rank("a"))["head"].alias("head")))
+        labels = head.withColumnsRenamed({"a": "node"}) if labels is None else saved(
             labels.join(head, labels["head"] == head["a"], "left").select("node", F.coalesce(head["head"], labels["head"]).alias("head"))
         )
         left = edges.join(head, "a").select("b", F.col("head").alias("x"))
         moved = left.join(head.withColumnRenamed("a", "b"), "b").select(F.col("x").alias("a"), F.col("head").alias("b"))
-        edges = cut_lineage(moved.where("a != b").distinct())
+        edges = saved(moved.where("a != b").distinct())
         turn += 1
     least = labels.groupBy("head").agg(F.min("node").alias("component"))
     return labels.join(least, "head").select("node", "component")

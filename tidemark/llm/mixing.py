@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import cut_lineage
+from tidemark.llm.storage import saved
 
 BUCKETS = 1024
 """Parts of a pattern's seeded order, each summed by its own task."""
@@ -130,7 +130,7 @@ def mix(docs: DataFrame, weights: list[float], share: float, copies: int, seed:
     source. Documents of size 0 or without a source are never taken. The
     driver holds one row per pattern and source, never documents.
     """
-    docs = cut_lineage(docs.select("doc_id", F.array_sort(F.array_distinct("sources")).alias("sources"), F.coalesce("size", F.lit(0)).alias("size")))
+    docs = saved(docs.select("doc_id", F.array_sort(F.array_distinct("sources")).alias("sources"), F.coalesce("size", F.lit(0)).alias("size")))
     patterns = docs.where("sources is not null").groupBy("sources").agg(F.sum("size").alias("words")).orderBy(F.to_json("sources"))
     sizes = {tuple(r["sources"]): r["words"] for r in patterns.collect()}
     totals: dict[str | None, int] = {}

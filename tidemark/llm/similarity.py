@@ -3,8 +3,9 @@
 Two such sets share a token among the first fifth of each, whatever order the
 tokens are put in. One global order finds candidates: documents meet at shared
 prefix tokens, with tokens that many documents have ordered last, so that a
-common passage brings nobody together. Candidates must also share prefix
-tokens under further orders before whole sets are compared.
+common passage brings nobody together. Candidates must then agree on much of
+their first tokens under two further orders. Only documents that pass every
+order are compared as whole sets.
 
 Equal sets are one node from the start. A token's holders are not paired with
 each other: they join the cluster of one of them, and within a cluster
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.decontamination import contained
+from tidemark.llm.storage import saved
 from tidemark.llm.text import SPACED, Slice, annotate, mix, whole_windows, window_hashes
-from tidemark.session import cut_lineage
 
 SHINGLE = 5
 PERCENT = 80
@@ -37,6 +38,12 @@ PART = 2048
 MAX_COMMON = 100_000
 """Tokens ordered last, at most. They only steer the search."""
 FILTER_BITS = 1 << 23
+HEAD = 64
+"""First tokens compared under the further orders."""
+HEAD_PERCENT = 40
+"""Share of them that must agree. A similar pair shares 80% on average and
+fewer than this by chance once in 10**10 pairs; sets of up to ``HEAD`` tokens
+are compared whole, so none of theirs is missed."""
 ORDERS = (np.uint64(0x1B873593A5A5), np.uint64(0x7F4A7C15F39C), np.uint64(0x2545F4914F6C))
 TOKEN_BITS = np.uint64(48)
 TOKEN = np.uint64((1 << 48) - 1)
@@ -81,7 +88,7 @@ def describe(part: Slice) -> tuple:
     ids, sizes = set_ids(tokens, bounds), np.diff(bounds)
     values, first, counts = np.unique(tokens, return_index=True, return_counts=True)
     holders = np.repeat(ids, sizes)[first]
-    common = [{"token": int(t), "holder": int(h)} for t, h in zip(values[counts > 2], holders[counts > 2], strict=True)]
+    common = [{"token": int(t), "holder": int(h)} for t, h in zip(values[counts > 1], holders[counts > 1], strict=True)]
     return sizes, pa.array(ids, mask=sizes == 0), [common if i == 0 else [] for i in range(len(part))]
 
 
@@ -118,37 +125,49 @@ class Postings:
         return np.bincount(self.owner[places], minlength=self.n)
 
 
-def prefix(tokens: np.ndarray, order: np.uint64) -> np.ndarray:
-    length = prefix_length(len(tokens))
-    return tokens[np.argpartition(mix(tokens ^ order), length - 1)[:length]]
+class Heads:
+    """Documents that agree on their first tokens under every further order."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.orders = []
+        for tag in range(1, len(ORDERS)):
+            own = [s[s >> TOKEN_BITS == tag] for s in sets]
+            self.orders.append((tag, np.array([len(s) for s in own]), Postings(own)))
+
+    def similar(self, tokens: np.ndarray) -> np.ndarray:
+        passed = True
+        for tag, sizes, postings in self.orders:
+            own = tokens[tokens >> TOKEN_BITS == tag]
+            passed &= 100 * postings.shared(own) >= HEAD_PERCENT * np.maximum(sizes, len(own))
+        return np.flatnonzero(passed)
+
+
+class Sets:
+    """Documents whose whole sets are similar."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes, self.postings = np.array([len(s) for s in sets]), Postings(sets)
+
+    def similar(self, tokens: np.ndarray) -> np.ndarray:
+        both = self.postings.shared(tokens)
+        return np.flatnonzero(100 * both >= PERCENT * (self.sizes + len(tokens) - both))
 
 
 class Block:
     """Members of a cluster that further members are compared with."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray]) -> None:
-        self.ids, self.sizes = ids, np.array([len(s) for s in sets])
-        self.filters = [(order, Postings([prefix(s, order) for s in sets])) for order in ORDERS[1:]]
-        self.whole = Postings(sets)
-        self.group = np.arange(len(ids))
+    def __init__(self, ids: list[int], members: Heads | Sets) -> None:
+        self.ids, self.members, self.group = ids, members, np.arange(len(ids))
 
     def links(self, node: int, tokens: np.ndarray) -> list[tuple[int, int]]:
         """Links of one document that connect anything not yet connected here."""
-        n = len(tokens)
-        likely = 100 * np.minimum(self.sizes, n) >= PERCENT * np.maximum(self.sizes, n)
-        for order, postings in self.filters:
-            if likely.any():
-                likely &= postings.shared(prefix(tokens, order)) > 0
-        if not likely.any():
-            return []
-        both = self.whole.shared(tokens)
-        similar = np.flatnonzero(likely & (100 * both >= PERCENT * (self.sizes + n - both)))
+        similar = self.members.similar(tokens)
         groups, first = np.unique(self.group[similar], return_index=True)
         self.group[np.isin(self.group, groups[1:])] = groups[0] if len(groups) else 0
         return [(self.ids[i], node) for i in similar[first] if self.ids[i] != node]
 
 
-def compare(rows: DataFrame) -> DataFrame:
+def compare(rows: DataFrame, kind: type[Heads] | type[Sets]) -> DataFrame:
     """Links within each ``(cluster, part)``, between its base rows and all its rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +175,11 @@ def compare(rows: DataFrame) -> DataFrame:
 
         def close() -> list[tuple[int, int]]:
             nonlocal block
-            block = Block(ids, sets)
+            block = Block(ids, kind(sets))
             return [link for node, tokens in zip(ids, sets, strict=True) for link in block.links(node, tokens)] if len(ids) > 1 else []
 
         for batch in batches:
-            links, column = [], batch["shingles"]
+            links, column = [], batch["tokens"]
             values, bounds = np.asarray(column.flatten()).view(np.uint64), np.append(0, np.cumsum(np.asarray(column.value_lengths())))
             keys = zip(*(batch[c].to_pylist() for c in ("cluster", "part", "other", "node")), strict=True)
             for i, (cluster, part, other, node) in enumerate(keys):
@@ -180,7 +199,7 @@ def compare(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     keys = ["cluster", "part"]
-    return rows.select(*keys, "other", "node", "shingles").repartition(*keys).sortWithinPartitions(*keys, "other", "node").mapInArrow(run, "a long, b long")
+    return rows.select(*keys, "other", "node", "tokens").repartition(*keys).sortWithinPartitions(*keys, "other", "node").mapInArrow(run, "a long, b long")
 
 
 def find_clusters(texts: DataFrame, described: DataFrame) -> DataFrame:
@@ -213,13 +232,23 @@ def mark_nodes(nodes: DataFrame) -> np.ndarray:
     return marks.view(np.uint64)
 
 
-def marked_sets(part: Slice, marks: np.ndarray) -> tuple:
+def marked_sets(part: Slice, marks: np.ndarray, heads: bool) -> tuple:
+    """Nodes, and the tokens of those marked: all, or the first under each further order."""
     tokens, bounds = shingle_sets(part)
-    ids = set_ids(tokens, bounds)
+    ids, sizes = set_ids(tokens, bounds), np.diff(bounds)
     bit = ids % FILTER_BITS
-    wanted = (marks[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1) > 0) & (np.diff(bounds) > 0)
-    kept = np.repeat(wanted, np.diff(bounds))
-    return ids, lists(tokens[kept], np.append(0, np.cumsum(np.diff(bounds) * wanted)), ~wanted)
+    wanted = (marks[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1) > 0) & (sizes > 0)
+    found = [tokens[bounds[i] : bounds[i + 1]] if wanted[i] else tokens[:0] for i in range(len(part))]
+    if heads:
+        found = [np.concatenate([first_tokens(s, tag) for tag in range(1, len(ORDERS))]) for s in found]
+    return ids, lists(np.concatenate(found), np.cumsum([0, *map(len, found)]), ~wanted)
+
+
+def first_tokens(tokens: np.ndarray, tag: int) -> np.ndarray:
+    """The first ``HEAD`` tokens under an order, marked with its number."""
+    if len(tokens) > HEAD:
+        tokens = tokens[np.argpartition(mix(tokens ^ ORDERS[tag]), HEAD)[:HEAD]]
+    return tokens | np.uint64(tag) << TOKEN_BITS
 
 
 def spread(rows: DataFrame, is_base: F.Column, blocks: F.Column, parts: F.Column) -> DataFrame:
@@ -235,18 +264,16 @@ def spread(rows: DataFrame, is_base: F.Column, blocks: F.Column, parts: F.Column
     return rows.select("cluster", "node", F.inline(F.when(is_base, F.concat(base, rest)).otherwise(rest)))
 
 
-def find_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links that connect all similar sets, as pairs of nodes."""
-    members = clusters.union(clusters.select("cluster", F.col("cluster").alias("node")).distinct())
+def find_links(texts: DataFrame, members: DataFrame, kind: type[Heads] | type[Sets]) -> DataFrame:
+    """Links that connect all similar sets within clusters, as pairs of nodes."""
     marks = texts.sparkSession.sparkContext.broadcast(mark_nodes(members))
-    found = annotate(texts, "node long, shingles array<long>", lambda part: marked_sets(part, marks.value), keep=[])
-    sets = cut_lineage(found.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")))
-    members = members.join(members.groupBy("cluster").agg(F.count("*").alias("size")), "cluster")
+    found = annotate(texts, "node long, tokens array<long>", lambda part: marked_sets(part, marks.value, kind is Heads), keep=[])
+    sets = saved(found.where("tokens is not null").groupBy("node").agg(F.first("tokens").alias("tokens")))
+    members = members.join(members.groupBy("cluster").agg(F.count("*").alias("size")), "cluster").where("size > 1")
     up = lambda n, most: F.ceil(F.col(n) / most).cast("long")
 
-    one = F.lit(1).cast("long")
     is_base = F.pmod(F.xxhash64("node"), up("size", BLOCK)) == 0
-    links = cut_lineage(compare(spread(members, is_base, one, up("size", PART)).join(sets, "node")))
+    links = saved(compare(spread(members, is_base, F.lit(1).cast("long"), up("size", PART)).join(sets, "node"), kind))
     large = members.where(F.col("size") > BLOCK)
     if large.isEmpty():
         return links
@@ -257,7 +284,7 @@ def find_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     )
     placed = placed.join(largest.where("outside > 0"), "cluster")
     rest = spread(placed, F.col("component") != F.col("majority"), up("outside", BLOCK), up("size", PART))
-    return links.union(compare(rest.join(sets, "node")))
+    return links.union(compare(rest.join(sets, "node"), kind))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -270,9 +297,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets, so a wrong comparison is possible once in about 10**9 pairs.
     """
     texts = docs.select("doc_id", "text")
-    described = cut_lineage(annotate(texts, "n_shingles long, node long, common array<struct<token: long, holder: long>>", describe, keep=["doc_id"]))
-    links = find_links(texts, cut_lineage(find_clusters(texts, described)))
-    groups = components(links).withColumnRenamed("component", "group")
+    described = saved(annotate(texts, "n_shingles long, node long, common array<struct<token: long, holder: long>>", describe, keep=["doc_id"]))
+    clusters = saved(find_clusters(texts, described))
+    clusters = clusters.union(clusters.select("cluster", F.col("cluster").alias("node")).distinct())
+    likely = saved(components(find_links(texts, clusters, Heads)).withColumnRenamed("component", "cluster"))
+    groups = components(find_links(texts, likely, Sets)).withColumnRenamed("component", "group")
     placed = described.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
     placed = placed.withColumn("group", F.coalesce("group", "node"))
     first = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
