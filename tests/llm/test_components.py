@@ -4,12 +4,15 @@ import random
 
 import pytest
 
+from tidemark.llm import components as module
 from tidemark.llm.components import components
 from union_find import union_find
 
 
+@pytest.mark.parametrize("rest", [3, 50_000])
 @pytest.mark.parametrize("shape", ["chain", "star", "random", "none"])
-def test_equals_union_find(spark, shape):
+def test_equals_union_find(spark, monkeypatch, shape, rest):
+    monkeypatch.setattr(module, "REST", rest)
     rng = random.Random(5)
     links = {
         "chain": [(i + 1, i) for i in range(60)],

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, mixing, similarity, token_files, tokens, toxicity, urls
+from tidemark.llm import cleaning, decontamination, language, licenses, mixing, similarity, token_files, tokens, toxicity, urls
 from tidemark.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,10 +93,7 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of each document."""
-    docs = table(spark, folder, "documents")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", F.array("source").alias("sources"), size.alias("size"))
-    mixed = mixing.mix(sized, weights=[3, 1, 2], share=1.5, copies=2)
+    mixed = mix_sources(table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("uses")).alias("taken"))
 
 
@@ -109,3 +106,16 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to."""
     return similarity.similar_documents(table(spark, folder, "documents"))
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """The mix of ``docs`` by words and source: weights 3, 1, 2 in turn, no document more than twice."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select("doc_id", F.array("source").alias("sources"), size.alias("size"))
+    return mixing.mix(sized, weights=[3, 1, 2], share=1.5, copies=2)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named in each document, the best covered first."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs, keep=["doc_id"]).select("doc_id", "n_words", F.get("licenses", F.lit(0))["license"].alias("license"), "licenses")
