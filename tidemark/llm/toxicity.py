@@ -33,8 +33,8 @@ SAMPLE_ROWS = 6_000
 MAX_FEATURES = 600
 MIN_TEXTS = 5
 SWAP_PENALTY = 10.0
-WEIGHT_PENALTY = 0.0001
-STEPS = 600
+WEIGHT_PENALTY = 0.00001
+STEPS = 1500
 THRESHOLD = 0.7
 
 
