@@ -65,7 +65,7 @@ def versions(result: ReplayResult, base: DataFrame, shape: TableShape) -> DataFr
     return snap.unionByName(logged)
 
 
-def move_chains(result: ReplayResult, shape: TableShape, live: DataFrame, max_rounds: int = 64) -> DataFrame:
+def move_chains(result: ReplayResult, shape: TableShape, live: DataFrame) -> DataFrame:
     """Chains of effective key moves: a move from key k continues the chain
     whose latest move ended at k. One row per chain with its first key, final
     key, number of moves and whether the final key is live at the end.
@@ -100,7 +100,8 @@ def move_chains(result: ReplayResult, shape: TableShape, live: DataFrame, max_ro
         *[F.coalesce(F.col(f"p_{c}"), F.col(c)).alias(f"r_{c}") for c in COORD_COLS],
     )
     ptr = cut_lineage(ptr)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = ptr.alias("a").join(
             ptr.alias("b"),
             [F.col("a.source") == F.col("b.source")] + [F.col(f"a.r_{c}") == F.col(f"b.{c}") for c in COORD_COLS],
@@ -115,8 +116,6 @@ def move_chains(result: ReplayResult, shape: TableShape, live: DataFrame, max_ro
             F.struct(*[F.col(f"n.r_{c}") for c in COORD_COLS]) != F.struct(*[F.col(f"o.r_{c}") for c in COORD_COLS])
         ).count()
         ptr = nxt
-        if not changed:
-            break
     chains = ptr.join(moves, ["source", *COORD_COLS])
     agg = chains.groupBy("source", *[f"r_{c}" for c in COORD_COLS]).agg(
         F.min(F.struct(*COORD_COLS, *[f"b{k}" for k in kc])).alias("_first"),

@@ -292,7 +292,6 @@ def resolve(
     base_keys: DataFrame,
     *,
     upsert: bool = False,
-    max_rounds: int = 1000,
     cache: list | None = None,
 ) -> tuple[DataFrame, int]:
     """Decide which touches take effect.
@@ -336,7 +335,7 @@ def resolve(
         dec = cut_lineage(_decisions(mk0))
         stable = t.where(~F.col("_mvkey"))
         mk = mk0
-        while changed and rounds < max_rounds:
+        while changed:
             mk = _scan(_with_decisions(mk0, dec), kc, None)
             new = cut_lineage(_decisions(mk))
             changed = (
@@ -347,8 +346,6 @@ def resolve(
             )
             dec = new
             rounds += 1
-        if changed:
-            raise RuntimeError("key moves did not settle within max_rounds")
         mk = _with_decisions(mk, dec)
         t = (
             stable.withColumn("_d", F.lit(None).cast("boolean"))
@@ -404,7 +401,6 @@ def replay(
     shape: TableShape,
     *,
     upsert: bool = False,
-    max_rounds: int = 1000,
 ) -> ReplayResult:
     """Apply ``events`` to ``base`` per source, in coordinate order.
 
@@ -425,7 +421,7 @@ def replay(
     touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
     brows = base_rows(base, shape)
     cache = [touches]
-    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert, max_rounds=max_rounds, cache=cache)
+    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert, cache=cache)
     last = winners(t, kc)
     return ReplayResult(
         rows=live_rows(brows, last, shape, kc),
@@ -444,8 +440,6 @@ def replay_tables(
     bases: dict[str, DataFrame],
     events: DataFrame,
     shapes: dict[str, TableShape],
-    *,
-    max_rounds: int = 1000,
 ) -> dict[str, ReplayResult]:
     """Replay one interleaved log into several tables in a single pass.
 
@@ -494,7 +488,7 @@ def replay_tables(
         k = ns_bases[tbl].select(*part)
         base_keys = k if base_keys is None else base_keys.unionByName(k)
     cache = [touches]
-    t, rounds = resolve(touches, kc, base_keys, max_rounds=max_rounds, cache=cache)
+    t, rounds = resolve(touches, kc, base_keys, cache=cache)
     last = winners(t, kc)
     out = {}
     for tbl in names:
