@@ -47,6 +47,8 @@ are compared whole, so none of theirs is missed."""
 ORDERS = (np.uint64(0x1B873593A5A5), np.uint64(0x7F4A7C15F39C), np.uint64(0x2545F4914F6C))
 TOKEN_BITS = np.uint64(48)
 TOKEN = np.uint64((1 << 48) - 1)
+HEAD_BITS = np.uint32(31)
+"""First tokens are cut to so many bits. Equal ones stay equal, so no candidate is lost."""
 
 
 def shingle_sets(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def prefix_length(n: np.ndarray | int) -> np.ndarray | int:
 
 def lists(values: np.ndarray, bounds: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     offsets = pa.array(bounds.astype(np.int32), mask=None if missing is None else np.append(missing, False))
-    return pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(offsets, pa.array(values.view(f"i{values.itemsize}")))
 
 
 def describe(part: Slice) -> tuple:
@@ -131,13 +133,13 @@ class Heads:
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.orders = []
         for tag in range(1, len(ORDERS)):
-            own = [s[s >> TOKEN_BITS == tag] for s in sets]
+            own = [s[s >> HEAD_BITS == tag - 1] for s in sets]
             self.orders.append((tag, np.array([len(s) for s in own]), Postings(own)))
 
     def similar(self, tokens: np.ndarray) -> np.ndarray:
         passed = True
         for tag, sizes, postings in self.orders:
-            own = tokens[tokens >> TOKEN_BITS == tag]
+            own = tokens[tokens >> HEAD_BITS == tag - 1]
             passed &= 100 * postings.shared(own) >= HEAD_PERCENT * np.maximum(sizes, len(own))
         return np.flatnonzero(passed)
 
@@ -180,7 +182,8 @@ def compare(rows: DataFrame, kind: type[Heads] | type[Sets]) -> DataFrame:
 
         for batch in batches:
             links, column = [], batch["tokens"]
-            values, bounds = np.asarray(column.flatten()).view(np.uint64), np.append(0, np.cumsum(np.asarray(column.value_lengths())))
+            values, bounds = np.asarray(column.flatten()), np.append(0, np.cumsum(np.asarray(column.value_lengths())))
+            values = values.view(f"u{values.itemsize}")
             keys = zip(*(batch[c].to_pylist() for c in ("cluster", "part", "other", "node")), strict=True)
             for i, (cluster, part, other, node) in enumerate(keys):
                 if key != (cluster, part):
@@ -245,10 +248,10 @@ def marked_sets(part: Slice, marks: np.ndarray, heads: bool) -> tuple:
 
 
 def first_tokens(tokens: np.ndarray, tag: int) -> np.ndarray:
-    """The first ``HEAD`` tokens under an order, marked with its number."""
+    """The first ``HEAD`` tokens under an order, cut short and marked with its number."""
     if len(tokens) > HEAD:
         tokens = tokens[np.argpartition(mix(tokens ^ ORDERS[tag]), HEAD)[:HEAD]]
-    return tokens | np.uint64(tag) << TOKEN_BITS
+    return tokens.astype(np.uint32) & np.uint32((1 << 31) - 1) | np.uint32(tag - 1) << HEAD_BITS
 
 
 def spread(rows: DataFrame, is_base: F.Column, blocks: F.Column, parts: F.Column) -> DataFrame:
@@ -267,7 +270,8 @@ def spread(rows: DataFrame, is_base: F.Column, blocks: F.Column, parts: F.Column
 def find_links(texts: DataFrame, members: DataFrame, kind: type[Heads] | type[Sets]) -> DataFrame:
     """Links that connect all similar sets within clusters, as pairs of nodes."""
     marks = texts.sparkSession.sparkContext.broadcast(mark_nodes(members))
-    found = annotate(texts, "node long, tokens array<long>", lambda part: marked_sets(part, marks.value, kind is Heads), keep=[])
+    width = "int" if kind is Heads else "long"
+    found = annotate(texts, f"node long, tokens array<{width}>", lambda part: marked_sets(part, marks.value, kind is Heads), keep=[])
     sets = saved(found.where("tokens is not null").groupBy("node").agg(F.first("tokens").alias("tokens")))
     members = members.join(members.groupBy("cluster").agg(F.count("*").alias("size")), "cluster").where("size > 1")
     up = lambda n, most: F.ceil(F.col(n) / most).cast("long")
