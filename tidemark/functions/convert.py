@@ -268,7 +268,8 @@ def column_order(specs: dict[str, list[ColumnSpec]]) -> list[ColumnSpec]:
 
 def conform(dump: DataFrame, specs: dict[str, list[ColumnSpec]], keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed columns in declared order plus ``source`` and ``_failures``:
-    array of ``struct(column_name, failed_check)`` (empty when the row passes).
+    array of ``struct(column_name, failed_check)`` (empty when the row passes),
+    and ``_rejected``: the unconverted row as JSON if it fails, else null.
     ``keep`` names extra columns passed through unchanged.
 
     One projection over the distinct dump rows; no shuffle beyond the
@@ -301,7 +302,10 @@ def conform(dump: DataFrame, specs: dict[str, list[ColumnSpec]], keep: tuple[str
         for c in dump.columns
         if c in names or c == "source"
     ]
-    return dump.select(*ordered, *keep, fails.alias("_failures"))
+    given = F.to_json(F.struct(*[c for c in dump.columns if c not in keep]), {"ignoreNullFields": "false"})
+    return dump.select(*ordered, *keep, fails.alias("_failures"), given.alias("_rejected")).withColumn(
+        "_rejected", F.when(F.size("_failures") > 0, F.col("_rejected"))
+    )
 
 
 # Character sets Spark can encode and decode.

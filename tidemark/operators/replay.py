@@ -277,7 +277,7 @@ def base_rows(base: DataFrame, shape: TableShape) -> DataFrame:
     ``source`` and the key, which the replay joins reuse.
     """
     kc = shape.kcols()
-    cols = [F.col(c).cast(t).alias(c) for c, t in shape.columns]
+    cols = [F.col(c).try_cast(t).alias(c) for c, t in shape.columns]
     keyed = base.select(
         "source", *[F.col(k).cast("string").alias(n) for k, n in zip(shape.key, kc)], *cols
     )

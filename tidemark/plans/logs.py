@@ -183,11 +183,11 @@ def resume_from_coordinate(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max(F.struct("log_seq", "log_pos")).alias("_c"))
         .select("source", F.col("_c.log_seq").alias("_s"), F.col("_c.log_pos").alias("_p"))
     )
-    ev = _event_ids(t.row_changes, "tbl", "op")
     return (
-        ev.join(bounded_broadcast(saved), "source")
+        t.row_changes.join(bounded_broadcast(saved), "source")
         .where(at_or_after(F.col("log_seq"), F.col("log_pos"), F.col("_s"), F.col("_p")))
         .select("source", "log_seq", "log_pos", "row_idx", "tbl", "op")
+        .distinct()
     )
 
 
@@ -204,11 +204,10 @@ WHERE ev.log_seq > s.s OR (ev.log_seq = s.s AND ev.log_pos >= s.p)
 
 def quarantine_rows(log: DataFrame) -> DataFrame:
     """Staged rows whose needed image is missing or not a JSON object."""
-    rows = log.where(F.col("op").isin(*ROW_OPS)).select(
-        *EVENT_ID, "batch_id", "op", "before", "after"
-    ).distinct()
     reason = needed_image_problem(F.col("op"), F.col("before"), F.col("after"))
-    rows = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rows = log.where(F.col("op").isin(*ROW_OPS)).select(
+        *EVENT_ID, "batch_id", "op", "before", "after", reason.alias("reason")
+    ).where(F.col("reason").isNotNull()).distinct()
     failing = F.when(F.col("reason").isin("missing_before", "bad_before"), F.col("before")).otherwise(
         F.col("after")
     )
@@ -218,14 +217,14 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside unstorable events in a quarantine table, with discard time."""
+    """Set aside unstorable events in a quarantine table, with discard time,
+    and write the others unchanged as the log to go on with."""
     log = Tables(spark, folder).row_changes
-    q = quarantine_rows(log)
+    root = work_folder(spark, "quarantine")
     written = write_table(
-        q.withColumn("discarded_at", F.current_timestamp()),
-        work_folder(spark, "quarantine"),
-        mode="append",
+        quarantine_rows(log).withColumn("discarded_at", F.current_timestamp()), f"{root}/quarantined", mode="append"
     )
+    write_table(passed_events(log), f"{root}/passed", partition_by=["source"])
     return written.select("source", "log_seq", "log_pos", "row_idx", "batch_id", "reason", "payload")
 
 
@@ -249,7 +248,7 @@ FROM q WHERE reason IS NOT NULL
 def passed_events(log: DataFrame) -> DataFrame:
     """The staged rows quarantine lets through, unchanged."""
     problem = needed_image_problem(F.col("op"), F.col("before"), F.col("after"))
-    return log.where(~F.col("op").isin(*ROW_OPS) | problem.isNull())
+    return log.where(~F.coalesce(F.col("op").isin(*ROW_OPS), F.lit(False)) | problem.isNull())
 
 
 # ---------------------------------------------------------------- ordering

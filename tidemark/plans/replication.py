@@ -14,7 +14,7 @@ from tidemark.operators.events import bounded_broadcast, table_events, tables_ev
 from tidemark.operators.history import move_chains, versions
 from tidemark.operators.replay import IN, INS, UPD, ReplayResult, base_rows, replay, replay_tables
 from tidemark.plans.audit import batch_counters
-from tidemark.plans.shapes import MEMBERS, SHAPES
+from tidemark.plans.shapes import MEMBERS, SHAPES, table_shape
 from tidemark.sources.sinks import publish_version, work_folder, write_table
 from tidemark.sources.tables import Tables
 
@@ -30,7 +30,7 @@ def replay_table(
 ) -> ReplayResult:
     """Replay the staged log (or ``log``) onto table ``tbl`` of every source."""
     t = Tables(spark, folder)
-    shape = SHAPES[tbl]
+    shape = table_shape(t, tbl)
     log = t.row_changes if log is None else log
     catalog = t.table_catalog if catalog is None else catalog
     events = table_events(log, catalog, tbl)
@@ -44,7 +44,7 @@ def replay_many(
     t = Tables(spark, folder)
     log = t.row_changes if log is None else log
     events = tables_events(log, t.table_catalog, tables)
-    return replay_tables({x: getattr(t, x) for x in tables}, events, {x: SHAPES[x] for x in tables})
+    return replay_tables({x: getattr(t, x) for x in tables}, events, {x: table_shape(t, x) for x in tables})
 
 
 def replay_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +211,7 @@ def sequence_high_water(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     auto = t.column_catalog.where("is_auto_increment").select("source", "tbl", "column_name").distinct().collect()
     out = None
-    for tbl in sorted({r["tbl"] for r in auto}):
-        if tbl not in SHAPES:
-            continue
+    for tbl in sorted({r["tbl"] for r in auto} & set(_keyed_tables(spark, folder))):
         rows = replay_table(spark, folder, tbl).rows
         for col in sorted({r["column_name"] for r in auto if r["tbl"] == tbl}):
             srcs = sorted({r["source"] for r in auto if r["tbl"] == tbl and r["column_name"] == col})
@@ -249,7 +247,7 @@ def replay_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Replay one interleaved log into every registered keyed table, publish
     the replicas as a new version, and report sizes and event outcomes."""
     cat = Tables(spark, folder).table_catalog
-    results = replay_many(spark, folder, [x for x in _keyed_tables(spark, folder) if x in SHAPES])
+    results = replay_many(spark, folder, _keyed_tables(spark, folder))
     doc = publish_version(
         spark, work_folder(spark, "replicas"), {k: r.rows for k, r in results.items()}, {"job": "replay_all_tables"}
     )
@@ -299,7 +297,7 @@ def replay_staged_log(spark: SparkSession, folder: str) -> DataFrame:
     closed = t.batch_ledger.where("processed").select("batch_id")
     log = t.row_changes.join(closed, "batch_id", "left_semi")
     root = work_folder(spark, "replay_staged_log")
-    results = replay_many(spark, folder, [x for x in _keyed_tables(spark, folder) if x in SHAPES], log=log)
+    results = replay_many(spark, folder, _keyed_tables(spark, folder), log=log)
     conflicts = [
         res.outcomes.where(F.col("kind") == "conflict").withColumn("tbl", F.lit(tbl))
         for tbl, res in sorted(results.items())
@@ -340,11 +338,11 @@ def sync_tables(
     root = work_folder(spark, "sync_tables")
     cat = t.table_catalog
     known = {r["tbl"] for r in cat.where(F.col("source") == source).select("tbl").collect()}
-    reload = [x for x in tables if x in known and x in SHAPES]
+    reload = [x for x in tables if x in known]
     skipped = [x for x in tables if x not in known]
     outs, report = [], []
     for tbl in reload:
-        shape = SHAPES[tbl]
+        shape = table_shape(t, tbl)
         cut = _cuts(spark, folder, tbl, seq_offset).where(F.col("source") == source)
         c = cut.first()
         cs, cp = c["_cs"], c["_cp"]

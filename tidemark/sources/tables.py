@@ -65,9 +65,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Snapshot dump tables: name -> the column order of the dump.
-DUMP_TABLES = ("members", "rentals", "audit_trail")
-
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
