@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 COORD = ("log_seq", "log_pos", "row_idx")
 
+SEGMENT_BYTES = 1 << 24
+"""Bytes of one log file that an ordered scan handles in one piece. Results do
+not depend on it."""
+
+
+def segment() -> Column:
+    """Which stretch of ``SEGMENT_BYTES`` of its log file an event lies in."""
+    return F.expr(f"log_pos div {SEGMENT_BYTES}")
+
 
 def log_seq_of(log_file: Column) -> Column:
     """Numeric suffix after the last '.' of a log file name (999999 < 1000000)."""

@@ -1,7 +1,7 @@
 """Row history derived from a replay: versions and key-move chains.
 
 Both work on the replay's per-key touches. Ordered steps per key are split
-by log file like the replay scan, so a hot key is spread over its files.
+by log segment like the replay scan, so a hot key is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.coords import segment
 from tidemark.functions.images import parse_image, vfield
 from tidemark.operators.replay import IN, INS, OUT, UPD, ReplayResult, TableShape, base_rows
 from tidemark.session import cut_lineage
@@ -18,15 +19,16 @@ COORD_COLS = ("log_seq", "log_pos", "row_idx")
 
 def _next_coord(t: DataFrame, part: list[str]) -> DataFrame:
     """Add ``_nseq, _npos, _nidx``: coordinate of the next row of the same
-    key (null for the last), computed per log file plus a per-key file scan."""
-    wf = Window.partitionBy(*part, "log_seq").orderBy("log_pos", "row_idx")
-    t = t.withColumn("_nxt", F.lead(F.struct(*COORD_COLS)).over(wf))
-    files = t.groupBy(*part, "log_seq").agg(F.min(F.struct(*COORD_COLS)).alias("_first"))
-    wk = Window.partitionBy(*part).orderBy("log_seq").rowsBetween(1, Window.unboundedFollowing)
-    files = files.select(*part, "log_seq", F.first("_first", ignorenulls=True).over(wk).alias("_nfile"))
-    t = t.join(files, [*part, "log_seq"]).withColumn("_n", F.coalesce("_nxt", "_nfile"))
+    key (null for the last), computed per log segment plus a per-key scan
+    of segments."""
+    ws = Window.partitionBy(*part, "log_seq", "_seg").orderBy("log_pos", "row_idx")
+    t = t.withColumn("_seg", segment()).withColumn("_nxt", F.lead(F.struct(*COORD_COLS)).over(ws))
+    segments = t.groupBy(*part, "log_seq", "_seg").agg(F.min(F.struct(*COORD_COLS)).alias("_first"))
+    wk = Window.partitionBy(*part).orderBy("log_seq", "_seg").rowsBetween(1, Window.unboundedFollowing)
+    segments = segments.select(*part, "log_seq", "_seg", F.first("_first", ignorenulls=True).over(wk).alias("_later"))
+    t = t.join(segments, [*part, "log_seq", "_seg"]).withColumn("_n", F.coalesce("_nxt", "_later"))
     return t.select(
-        *[c for c in t.columns if c not in ("_nxt", "_nfile", "_n")],
+        *[c for c in t.columns if c not in ("_seg", "_nxt", "_later", "_n")],
         F.col("_n.log_seq").alias("_nseq"),
         F.col("_n.log_pos").alias("_npos"),
         F.col("_n.row_idx").alias("_nidx"),

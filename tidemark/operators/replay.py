@@ -13,11 +13,11 @@ after key, a delete retracts its before key, an update of the same key
 rewrites it, and a key move retracts the before key and asserts the after
 key. Whether a key is present just before a touch is the last
 insert/delete/move-in/move-out seen on that key earlier (or the snapshot), a
-``last(ignorenulls)`` scan. The scan is split by log file (``log_seq``): each
-(key, file) slice is scanned on its own, the slice summaries are scanned per
-key, and the carry-in is joined back. A key that receives a third of the log
-is therefore spread over as many tasks as it has log files, and a slice is
-never larger than one log file.
+``last(ignorenulls)`` scan. The scan is split by log segment, a stretch of a
+log file with a fixed width in bytes: each (key, segment) slice is scanned on
+its own, the slice summaries are scanned per key, and the carry-in is joined
+back. A key that receives a third of the log is therefore spread over more
+tasks as the log grows, and a slice is never larger than one segment.
 
 Only key moves couple two keys. Their outcome depends on presence of both
 keys, which depends on earlier moves. The moves' decisions are computed by
@@ -32,9 +32,9 @@ The final row of a key is the image of its last *effective* touch, found
 with ``max_by`` (map-side partial aggregation, so hot keys collapse before
 the shuffle). Keys never touched keep their snapshot row.
 
-Touches are hash partitioned once by (source, key, log file); copies of an
+Touches are hash partitioned once by (source, key, log segment); copies of an
 event meet in that partitioning and are removed there, and the presence
-scan and file summaries need no further exchange. ``replay_tables`` runs
+scan and segment summaries need no further exchange. ``replay_tables`` runs
 several tables through one such pass by folding the table into the key's
 namespace.
 """
@@ -47,6 +47,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.coords import segment
 from tidemark.functions.images import is_object, key_text, parse_image, vfield
 from tidemark.session import cut_lineage
 
@@ -93,12 +94,6 @@ class ReplayResult:
     outcomes: DataFrame
     rounds: int = 0
     extra: dict = dc_field(default_factory=dict)
-    cached: list = dc_field(default_factory=list)
-
-    def release(self) -> None:
-        """Drop the replay's persisted intermediates once its outputs are written."""
-        for df in self.cached:
-            df.unpersist()
 
 
 def needed_images_valid(op: Column, before_ok: Column, after_ok: Column) -> Column:
@@ -166,21 +161,21 @@ def to_touches(events: DataFrame, shape: TableShape, key_parts=None, kc: list[st
 
 
 def partition_touches(touches: DataFrame, kc: list[str]) -> DataFrame:
-    """Hash-partition touches by (source, key, log file), once.
+    """Hash-partition touches by (source, key, log segment), once.
 
-    Every later per-key step (copy removal, the in-file scan, the file
-    summaries) needs exactly this clustering, so Spark plans no further
+    Every later per-key step (copy removal, the scan within
+    segments, their summaries) needs exactly this clustering, so Spark plans no further
     exchange of the touches. Copies of an event (same source and coordinate,
     as staged by repeated deliveries) carry the same key and meet in the same
     partition, where the smallest batch id's copy is kept.
     """
     part = ["source", *kc]
-    t = touches.repartition(*part, "log_seq")
+    t = touches.withColumn("_seg", segment()).repartition(*part, "log_seq", "_seg")
     if "batch_id" not in t.columns:
         return t
-    return t.groupBy(*part, "log_seq", "log_pos", "row_idx", "role").agg(
+    return t.groupBy(*part, "log_seq", "_seg", "log_pos", "row_idx", "role").agg(
         F.min_by(F.struct("op", "image"), F.col("batch_id")).alias("_c")
-    ).select("source", "log_seq", "log_pos", "row_idx", "_c.op", *kc, "role", "_c.image")
+    ).select("source", "log_seq", "_seg", "log_pos", "row_idx", "_c.op", *kc, "role", "_c.image")
 
 
 def _setter(role: Column, eff: Column) -> Column:
@@ -197,11 +192,11 @@ def _scan(t: DataFrame, kc: list[str], base_keys: DataFrame | None) -> DataFrame
     """Add ``_pres`` (present just before the touch) and ``_mvkey``.
 
     ``t`` needs ``_set``; it also needs ``_base`` unless ``base_keys``
-    (``source, _k*`` of snapshot rows) is given. Two-level scan by log file,
+    (``source, _k*`` of snapshot rows) is given. Two-level scan by log segment,
     see the module docstring.
     """
     part = ["source", *kc]
-    wb = Window.partitionBy(*part, "log_seq").orderBy("log_pos", "row_idx")
+    wb = Window.partitionBy(*part, "log_seq", "_seg").orderBy("log_pos", "row_idx")
     t = t.withColumn(
         "_prev",
         F.last("_set", ignorenulls=True).over(
@@ -216,15 +211,16 @@ def _scan(t: DataFrame, kc: list[str], base_keys: DataFrame | None) -> DataFrame
     ]
     if base_keys is None:
         aggs.append(F.max("_base").alias("_base"))
-    buckets = t.groupBy(*part, "log_seq").agg(*aggs)
+    buckets = t.groupBy(*part, "log_seq", "_seg").agg(*aggs)
     if base_keys is not None:
         buckets = buckets.join(
             base_keys.select(*part, F.lit(True).alias("_base")), part, "left"
         ).withColumn("_base", F.coalesce("_base", F.lit(False)))
-    wk = Window.partitionBy(*part).orderBy("log_seq")
+    wk = Window.partitionBy(*part).orderBy("log_seq", "_seg")
     buckets = buckets.select(
         *part,
         "log_seq",
+        "_seg",
         "_base",
         F.coalesce(
             F.last("_last", ignorenulls=True).over(
@@ -235,7 +231,7 @@ def _scan(t: DataFrame, kc: list[str], base_keys: DataFrame | None) -> DataFrame
         F.max("_mv").over(Window.partitionBy(*part)).alias("_mvkey"),
     )
     drop = [c for c in ("_base", "_carry", "_mvkey") if c in t.columns]
-    t = t.drop(*drop).join(buckets, [*part, "log_seq"])
+    t = t.drop(*drop).join(buckets, [*part, "log_seq", "_seg"])
     return t.withColumn("_pres", F.coalesce("_prev", "_carry")).drop("_prev", "_carry")
 
 
@@ -292,7 +288,6 @@ def resolve(
     base_keys: DataFrame,
     *,
     upsert: bool = False,
-    cache: list | None = None,
 ) -> tuple[DataFrame, int]:
     """Decide which touches take effect.
 
@@ -306,17 +301,18 @@ def resolve(
         ).withColumn("_eff", F.lit(True))
         return t, 0
     # Pass 1 takes every key move as effective. Its result feeds the
-    # decisions, the final rows and the outcomes, so it is kept (memory,
-    # spilling to disk); the count below computes it in full.
-    t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
-    t = _scan(t, kc, base_keys).persist(StorageLevel.MEMORY_AND_DISK)
-    if cache is not None:
-        cache.append(t)
+    # decisions, the final rows and the outcomes, so it is checkpointed. The
+    # scan reads the touches twice; they are held only until it is done.
+    touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        t = touches.withColumn("_set", _setter(F.col("role"), F.lit(True)))
+        t = cut_lineage(_scan(t, kc, base_keys))
+    finally:
+        touches.unpersist()
     # Usually every move takes effect and one count settles it; the
     # decisions are only materialised when some did not.
     rounds = 1
     changed = _decisions(t.where("_mvkey")).where(~F.col("_eff")).count()
-    touches.unpersist()
     eff_of = (
         F.when(F.col("role") == INS, ~F.col("_pres"))
         .when(F.col("role").isin(DEL, UPD), F.col("_pres"))
@@ -414,14 +410,9 @@ def replay(
     """
     kc = shape.kcols()
     part = ["source", *kc]
-    # The partitioned touches feed the in-file scan, the file summaries and
-    # the final rows; they are kept (memory, spilling to disk) so the log is
-    # read, parsed and shuffled once.
     touches = partition_touches(to_touches(events.drop("tbl") if "tbl" in events.columns else events, shape), kc)
-    touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
     brows = base_rows(base, shape)
-    cache = [touches]
-    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert, cache=cache)
+    t, rounds = resolve(touches, kc, brows.select(*part), upsert=upsert)
     last = winners(t, kc)
     return ReplayResult(
         rows=live_rows(brows, last, shape, kc),
@@ -429,7 +420,6 @@ def replay(
         outcomes=outcomes_of(t, kc),
         rounds=rounds,
         extra={"winners": last},
-        cached=cache,
     )
 
 
@@ -472,7 +462,6 @@ def replay_tables(
         "source", F.concat_ws(NS_SEP, "source", "tbl")
     )
     touches = partition_touches(to_touches(ev, shapes[names[0]], key_parts, kc).drop("tbl"), kc)
-    touches = touches.persist(StorageLevel.MEMORY_AND_DISK)
 
     def namespaced(tbl: str) -> DataFrame:
         shape = shapes[tbl]
@@ -487,8 +476,7 @@ def replay_tables(
     for tbl in names:
         k = ns_bases[tbl].select(*part)
         base_keys = k if base_keys is None else base_keys.unionByName(k)
-    cache = [touches]
-    t, rounds = resolve(touches, kc, base_keys, cache=cache)
+    t, rounds = resolve(touches, kc, base_keys)
     last = winners(t, kc)
     out = {}
     for tbl in names:
@@ -514,6 +502,5 @@ def replay_tables(
             outcomes=outcomes,
             rounds=rounds,
             extra={"winners": mine_last},
-            cached=cache,
         )
     return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.coords import at_or_after
+from tidemark.functions.coords import at_or_after, segment
 from tidemark.functions.images import is_object, parse_image, vfield
 from tidemark.functions.times import base64_flat, epoch_to_ntz
 from tidemark.operators.events import (
@@ -74,14 +74,8 @@ FROM f WHERE batch_id > fb GROUP BY source, batch_id
 
 
 def _event_ids(log: DataFrame, *extra: str) -> DataFrame:
-    """Distinct events with columns that are equal across copies.
-
-    Copies share source and log file, so the log is hash partitioned by
-    (source, log_seq): copies meet in one partition, the removal needs no
-    further exchange, and per-file scans that follow reuse the partitioning.
-    A partition never holds more than one log file of one source.
-    """
-    return log.select(*EVENT_ID, *extra).repartition("source", "log_seq").dropDuplicates(list(EVENT_ID))
+    """Distinct events with columns that are equal across copies."""
+    return log.select(*EVENT_ID, *extra).dropDuplicates(list(EVENT_ID))
 
 
 def consistency_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,15 +270,20 @@ FROM p WHERE event_time < prior
 
 
 def segment_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Segment number of every event: DDL events before it within its file."""
-    ev = _event_ids(Tables(spark, folder).row_changes, "op")
-    w = (
-        Window.partitionBy("source", "log_seq")
-        .orderBy("log_pos", "row_idx")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seg = F.coalesce(F.sum((F.col("op") == "ddl").cast("int")).over(w), F.lit(0))
-    return ev.select("source", "log_seq", "log_pos", "row_idx", seg.cast("int").alias("segment"))
+    """Segment number of every event: DDL events before it within its file.
+
+    Counted within stretches of the file, each offset by the total of those
+    before it."""
+    ev = _event_ids(Tables(spark, folder).row_changes, "op").withColumn("_seg", segment())
+    part = ["source", "log_seq", "_seg"]
+    is_ddl = F.coalesce((F.col("op") == "ddl").cast("int"), F.lit(0))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ev.groupBy(*part).agg(F.sum(is_ddl).alias("_ddl"))
+    earlier = F.sum("_ddl").over(before(Window.partitionBy("source", "log_seq").orderBy("_seg")))
+    totals = totals.select(*part, F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    within = F.sum(is_ddl).over(before(Window.partitionBy(*part).orderBy("log_pos", "row_idx")))
+    ev = ev.withColumn("_within", F.coalesce(within, F.lit(0))).join(totals, part)
+    return ev.select("source", "log_seq", "log_pos", "row_idx", (F.col("_offset") + F.col("_within")).cast("int").alias("segment"))
 
 
 SEGMENT_LOG_SQL = """
