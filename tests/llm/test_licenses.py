@@ -24,3 +24,25 @@ def test_notices_and_texts(spark, docs):
     assert got == [(1, ["MIT"]), (2, ["CC-BY-NC-4.0"]), (2, ["MIT notice"]), (3, []), (4, []), (5, [])]
     span = find_licenses(docs(*rows[:1])).first()["licenses"][0]
     assert span["first"] == 1000 and 0.9 < span["coverage"] < 1
+
+
+def listed(docs, texts):
+    rows = find_licenses(docs(*enumerate(texts))).orderBy("doc_id").collect()
+    return [[x["license"] for x in r["licenses"]] for r in rows]
+
+
+def test_short_notices_name_one_license(docs):
+    # Notices made up for the test.
+    cases = {
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "It is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "Use it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": ["GPL-3.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under the Apache License, Version 2.0, or the MIT License.": ["Apache-2.0", "MIT notice"],
+        "We compared the MIT License with others.": [],
+    }
+    assert listed(docs, cases) == list(cases.values())
+    others = listed(docs, ["Licensed under CC BY 3.0", "Licensed under CC BY-ND 4.0", "Licensed under the GNU Lesser General Public License, version 3"])
+    assert not {"CC-BY-4.0", "GPL-3.0"} & {name for names in others for name in names}

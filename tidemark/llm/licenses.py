@@ -1,24 +1,34 @@
-"""Find license texts and notices by patience alignment.
+"""Find license texts by patience alignment, and license notices by exact names.
 
 Words that occur once in both a template and a stretch of a document anchor
 them to each other. The longest run of anchors in rising order is kept and the
 gaps between are aligned in the same way. The share of template words aligned
 is the template's coverage, which small edits hardly change.
+
+In a notice of a few words a single one tells licenses apart. There the name
+and version must stand without gaps or extra words, soon after a word of
+granting such as "licensed" or "under".
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.decontamination import contained
-from tidemark.llm.text import ALPHANUMERIC, Slice, annotate
+from tidemark.llm.text import ALPHANUMERIC, Slice, Words, annotate, mix
 
 COVERAGE = 0.8
+LONG = 5
+"""Bytes of a word that is rare enough to look for a template by."""
+GRANTS = "licensed released under subject"
+REACH = 12
+"""Words between a word of granting and the name of the license, at most."""
 
 TEMPLATES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -27,15 +37,21 @@ TEMPLATES = {
         persons to whom the Software is furnished to do so, subject to the following conditions""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "MIT notice": "Released under the MIT License",
 }
-"""Names of licenses and the wording that grants them."""
+"""Names of licenses and the text that grants them."""
+
+GNU = "GNU General Public License"
+NOTICES = {
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    **{
+        f"GPL-{v}.0": [f"{GNU}, version {v}", f"version {v} of the {GNU}"]
+        + [f"{GNU} as published by the Free Software Foundation, {either}version {v}" for either in ("", "either ")]
+        for v in (2, 3)
+    },
+    **{f"CC-{kind}-{v}": [f"CC {kind} {v}"] for kind in ("BY", "BY-SA", "BY-NC") for v in ("4.0",)},
+    "MIT notice": ["MIT License"],
+}
+"""Names of licenses and how notices call them."""
 
 
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -75,33 +91,132 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def scan_slice(part: Slice, templates: dict[str, str]) -> tuple[np.ndarray, list[list[dict]]]:
+class Template(NamedTuple):
+    license: str
+    words: np.ndarray
+    sought: np.ndarray
+    """Sorted hashes of the words that a stretch is first judged by."""
+    least: float
+    """How many of those a stretch has that covers enough of the template."""
+
+
+class Names(NamedTuple):
+    starts: list[np.ndarray]
+    """Sorted hashes of the first word of all names, of their first two words, and so on."""
+    licenses: dict[int, str]
+    """Licenses by the hash of their whole name."""
+
+
+class Match(NamedTuple):
+    license: str
+    size: int
+    """Words of the template or name that were found."""
+    coverage: float
+    first: int
+    stop: int
+
+
+def word_hashes(text: str) -> np.ndarray:
+    return Slice(pa.array([text])).words(ALPHANUMERIC, lower=True).hashes()
+
+
+def read_template(name: str, text: str) -> Template:
+    words = Slice(pa.array([text])).words(ALPHANUMERIC, lower=True)
+    hashes, long = words.hashes(), words.ends - words.starts >= LONG
+    least = COVERAGE * len(hashes) - np.count_nonzero(~long)
+    if least < 1:
+        return Template(name, hashes, np.unique(hashes), COVERAGE * len(hashes))
+    return Template(name, hashes, np.unique(hashes[long]), least)
+
+
+def read_names(notices: dict[str, list[str]]) -> Names:
+    starts: list[set[int]] = []
+    licenses = {}
+    for name, wordings in notices.items():
+        for hashes in map(word_hashes, wordings):
+            key = np.zeros(1, np.uint64)
+            for size, word in enumerate(hashes):
+                key = mix(key + word)
+                if size == len(starts):
+                    starts.append(set())
+                starts[size].add(int(key[0]))
+            licenses[int(key[0])] = name
+    return Names([np.array(sorted(s), np.uint64) for s in starts], licenses)
+
+
+def template_matches(words: Words, hashes: np.ndarray, template: Template) -> list[tuple[int, Match]]:
+    """Stretches that cover enough of a template, with the text they are in."""
+    n = len(template.words)
+    width = 2 * n
+    known = np.append(0, np.cumsum(contained(hashes, template.sought)))
+    starts = np.arange(len(hashes))
+    dense = np.flatnonzero(known[np.minimum(starts + width, len(hashes))] - known[starts] >= template.least)
+    found = []
+    for owner, cell in np.unique(np.stack([words.owner[dense], dense // n], 1), axis=0).tolist():
+        low = max(cell * n, int(words.bounds[owner]))
+        high = min(cell * n + width + n, int(words.bounds[owner + 1]))
+        pairs = align(template.words.tolist(), hashes[low:high].tolist())
+        if len(pairs) >= COVERAGE * n:
+            found.append((owner, Match(template.license, len(pairs), len(pairs) / n, low + pairs[0][1], low + pairs[-1][1] + 1)))
+    return found
+
+
+def name_matches(words: Words, hashes: np.ndarray, names: Names, grants: set[int]) -> list[tuple[int, Match]]:
+    """Names that follow a word of granting, with the text they are in."""
+    at, key, found = np.arange(len(hashes)), np.zeros(len(hashes), np.uint64), []
+    for size, starts in enumerate(names.starts):
+        inside = at + size < words.bounds[words.owner[at] + 1]
+        at = at[inside]
+        key = mix(key[inside] + hashes[at + size])
+        known = contained(key, starts)
+        at, key = at[known], key[known]
+        for first, whole in zip(at.tolist(), key.tolist(), strict=True):
+            owner = int(words.owner[first])
+            before = hashes[max(first - REACH - 1, int(words.bounds[owner])) : first].tolist()
+            if whole in names.licenses and not grants.isdisjoint(before):
+                found.append((owner, Match(names.licenses[whole], size + 1, 1.0, first, first + size + 1)))
+    return found
+
+
+def best_apart(matches: list[Match], low: int, high: int) -> list[Match]:
+    """Of matches that share words the largest, then each license at its best place."""
+    taken, best = bytearray(high - low), {}
+    for match in sorted(matches, key=lambda m: (-m.size, -m.coverage, m.license, m.first)):
+        span = slice(match.first - low, match.stop - low)
+        if not any(taken[span]):
+            taken[span] = b"\1" * (match.stop - match.first)
+            if match.license not in best or match.coverage > best[match.license].coverage:
+                best[match.license] = match
+    return sorted(best.values(), key=lambda m: (-m.coverage, -m.size, m.license))
+
+
+def scan_slice(part: Slice, templates: list[Template], names: Names, grants: set[int]) -> tuple[np.ndarray, list[list[dict]]]:
     words = part.words(ALPHANUMERIC, lower=True)
     hashes = words.hashes()
-    found: list[dict[str, dict]] = [{} for _ in range(len(part))]
-    for name, text in templates.items():
-        template = Slice(pa.array([text])).words(ALPHANUMERIC, lower=True).hashes()
-        needed, width = COVERAGE * len(template), 2 * len(template)
-        known = np.append(0, np.cumsum(contained(hashes, np.unique(template))))
-        starts = np.arange(len(hashes))
-        dense = np.flatnonzero(known[np.minimum(starts + width, len(hashes))] - known[starts] >= needed)
-        for owner, cell in np.unique(np.stack([words.owner[dense], dense // len(template)], 1), axis=0):
-            low = max(cell * len(template), words.bounds[owner])
-            high = min(cell * len(template) + width + len(template), words.bounds[owner + 1])
-            pairs = align(template.tolist(), hashes[low:high].tolist())
-            best = found[owner].get(name, {"coverage": 0.0})
-            if len(pairs) >= needed and len(pairs) / len(template) > best["coverage"]:
-                first = int(low - words.bounds[owner])
-                found[owner][name] = {"license": name, "coverage": len(pairs) / len(template), "first": first + pairs[0][1], "stop": first + pairs[-1][1] + 1}
-    return words.counts, [sorted(f.values(), key=lambda x: (-x["coverage"], -len(templates[x["license"]]), x["license"])) for f in found]
-
-
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_words`` and ``licenses``: the templates covered by 80% or more.
-
-    Each has its ``license``, ``coverage`` and the words it spans (``first`` to
-    ``stop``), at its best place; the best covered comes first, of equals the longest template.
-    Null and empty texts have none. Repeated rows each get their result.
+    matches: dict[int, list[Match]] = {}
+    for owner, match in [*(m for t in templates for m in template_matches(words, hashes, t)), *name_matches(words, hashes, names, grants)]:
+        matches.setdefault(owner, []).append(match)
+    found: list[list[dict]] = [[] for _ in range(len(part))]
+    for owner, some in matches.items():
+        low, high = int(words.bounds[owner]), int(words.bounds[owner + 1])
+        found[owner] = [
+            {"license": m.license, "coverage": m.coverage, "first": m.first - low, "stop": m.stop - low} for m in best_apart(some, low, high)
+        ]
+    return words.counts, found
+
+
+def find_licenses(
+    docs: DataFrame, templates: dict[str, str] = TEMPLATES, keep: list[str] | None = None, notices: dict[str, list[str]] = NOTICES
+) -> DataFrame:
+    """Add ``n_words`` and ``licenses``: templates covered by 80% or more, and names in notices.
+
+    Each has its ``license``, ``coverage`` (1 for a name) and the words of the
+    text or name (``first`` to ``stop``), at its best place. A stretch of text
+    counts for one license only, the one that explains most of its words. The
+    best covered comes first, of equals the longest. Null and empty texts have
+    none. Repeated rows each get their result.
     """
     fields = "n_words long, licenses array<struct<license: string, coverage: double, first: int, stop: int>>"
-    return annotate(docs, fields, lambda part: scan_slice(part, templates), keep)
+    known = [read_template(*item) for item in templates.items()]
+    names, grants = read_names(notices), set(word_hashes(GRANTS).tolist())
+    return annotate(docs, fields, lambda part: scan_slice(part, known, names, grants), keep)
