@@ -46,3 +46,31 @@ def test_short_notices_name_one_license(docs):
     assert listed(docs, cases) == list(cases.values())
     others = listed(docs, ["Licensed under CC BY 3.0", "Licensed under CC BY-ND 4.0", "Licensed under the GNU Lesser General Public License, version 3"])
     assert not {"CC-BY-4.0", "GPL-3.0"} & {name for names in others for name in names}
+
+
+def test_texts_and_their_relatives(docs):
+    rest = " THE SOFTWARE IS PROVIDED AS IS, and the copyright holders and contributors disclaim all warranties with regard to this software."
+    assert listed(docs, [text + rest for text in TEMPLATES.values()]) == [[name] for name in TEMPLATES]
+
+
+def test_common_notices_and_their_relatives(docs):
+    # Notices made up for the test.
+    cases = {
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "licensed under the GPLv3": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": "GPL-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "subject to the Mozilla Public License Version 1.1": "MPL-1.1",
+        "released under CC0 1.0": "CC0-1.0",
+        "released under the Unlicense": "Unlicense",
+        "released under the 3-clause BSD license": "BSD-3-Clause",
+        "released under the BSD 2-Clause License": "BSD-2-Clause",
+        "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "see https://creativecommons.org/licenses/by-nc-nd/2.5/": "CC-BY-NC-ND-2.5",
+    }
+    assert listed(docs, cases) == [[name] for name in cases.values()]

@@ -30,29 +30,117 @@ GRANTS = "licensed released under subject"
 REACH = 12
 """Words between a word of granting and the name of the license, at most."""
 
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+    rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+    persons to whom the Software is furnished to do so"""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted"""
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
 TEMPLATES = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-        persons to whom the Software is furnished to do so, subject to the following conditions""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "MIT": f"{MIT_GRANT}, subject to the following conditions",
+    "MIT-0": MIT_GRANT,
+    "ISC": f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0BSD": ISC_GRANT,
+    "BSD-2-Clause": BSD_TERMS,
+    "BSD-3-Clause": f"{BSD_TERMS} 3. {BSD_NAMES}",
+    "BSD-4-Clause": f"""{BSD_TERMS} 3. All advertising materials mentioning features or use of this software must display the
+        following acknowledgement: This product includes software developed by the organization. 4. {BSD_NAMES}""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
+    "CC0-1.0": """The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related
+        Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of
+        authorship and/or a database (each, a "Work").""",
+    "MPL-2.0": """"Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns
+        Covered Software. 1.2. "Contributor Version" means the combination of the Contributions of others (if any) used by a
+        Contributor and that particular Contributor's Contribution.""",
 }
 """Names of licenses and the text that grants them."""
 
-GNU = "GNU General Public License"
+TELLING = {
+    "MIT": "following conditions",
+    "ISC": "provided that",
+    "BSD-3-Clause": "endorse or promote",
+    "BSD-4-Clause": "advertising materials",
+}
+"""Words of a text that its nearest relative lacks; without them it is not that license."""
+
+
+def gnu_names(kind: str, short: str, version: str) -> list[str]:
+    """How notices call a version of a GNU license."""
+    name = f"GNU {kind} Public License"
+    numbers = [f"version {version}", f"v{version}", f"v {version}", version]
+    called = [name, f"{name} {short}", short, f"GNU {short}"]
+    published = [f"{x} as published by the Free Software Foundation" for x in (name, f"{name} {short}")]
+    return [
+        *(f"{x} {n}" for x in called for n in numbers),
+        *(f"{short}v{version}{x}" for x in ("", " license")),
+        *(f"version {version} of the {x}" for x in called),
+        *(f"{x} {either}version {version}" for x in published for either in ("", "either ")),
+    ]
+
+
+def commons_names(kind: str, version: str) -> list[str]:
+    """How notices call a version of a Creative Commons license, such as ``BY-SA``."""
+    long = [""]
+    for part in kind.split("-"):
+        long = [f"{x} {y}" for x in long for y in COMMONS_PARTS[part]]
+    called = [f"CC {kind}", f"Creative Commons {kind}", *(f"{c}{x}" for c in ("Creative Commons", "CC") for x in long)]
+    between = ["", "License ", "International ", "Unported ", "version ", "License version ", "v "]
+    return [*(f"{x} {y}{version}" for x in called for y in between), *(f"{x} v{version}" for x in called)]
+
+
+COMMONS_PARTS = {
+    "BY": ["Attribution"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "NC": ["NonCommercial", "Non Commercial"],
+    "ND": ["NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs"],
+}
+COMMONS = [(kind, v) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+NUMBERS = ("version ", "v ", "v", "")
 NOTICES = {
-    "Apache-2.0": ["Apache License, Version 2.0"],
-    **{
-        f"GPL-{v}.0": [f"{GNU}, version {v}", f"version {v} of the {GNU}"]
-        + [f"{GNU} as published by the Free Software Foundation, {either}version {v}" for either in ("", "either ")]
-        for v in (2, 3)
-    },
-    **{f"CC-{kind}-{v}": [f"CC {kind} {v}"] for kind in ("BY", "BY-SA", "BY-NC") for v in ("4.0",)},
+    **{f"Apache-{v}": [f"Apache {s}License {n}{v}" for s in ("", "Software ") for n in NUMBERS] + [f"Apache {v} License"] for v in ("1.0", "1.1", "2.0")},
+    **{f"GPL-{v}.0": gnu_names("General", "GPL", v) for v in "123"},
+    "LGPL-2.0": gnu_names("Library General", "LGPL", "2") + gnu_names("Lesser General", "LGPL", "2"),
+    "LGPL-2.1": gnu_names("Lesser General", "LGPL", "2.1"),
+    "LGPL-3.0": gnu_names("Lesser General", "LGPL", "3"),
+    "AGPL-3.0": gnu_names("Affero General", "AGPL", "3"),
+    **{f"MPL-{v}": [f"{x} {n}{v}" for x in ("Mozilla Public License", "MPL") for n in NUMBERS] for v in ("1.0", "1.1", "2.0")},
+    **{f"CC-{kind}-{v}": commons_names(kind, v) for kind, v in COMMONS},
+    "CC0-1.0": ["CC0", "CC0 1.0", "Creative Commons CC0", "Creative Commons CC0 1.0", "Creative Commons Zero"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "two-clause BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "three-clause BSD"],
+    "BSD-4-Clause": ["BSD 4-Clause", "4-Clause BSD", "Original BSD License", "four-clause BSD"],
+    "0BSD": ["0BSD", "Zero-Clause BSD", "BSD Zero-Clause"],
+    "BSD notice": ["BSD License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "MIT-0": ["MIT-0", "MIT No Attribution"],
     "MIT notice": ["MIT License"],
 }
 """Names of licenses and how notices call them."""
 
+TITLES = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    **{f"CC-{kind}-{v}": [f"creativecommons.org/licenses/{kind}/{v}"] for kind, v in COMMONS},
+    "CC0-1.0": ["creativecommons.org/publicdomain/zero/1.0"],
+}
+"""Headings of license texts and addresses, which need no word of granting."""
+
 
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, ordered by the first, whose second also rises."""
@@ -98,6 +186,8 @@ class Template(NamedTuple):
     """Sorted hashes of the words that a stretch is first judged by."""
     least: float
     """How many of those a stretch has that covers enough of the template."""
+    telling: np.ndarray
+    """Words that the stretch must have in a row."""
 
 
 class Names(NamedTuple):
@@ -105,6 +195,8 @@ class Names(NamedTuple):
     """Sorted hashes of the first word of all names, of their first two words, and so on."""
     licenses: dict[int, str]
     """Licenses by the hash of their whole name."""
+    titles: set[int]
+    """Hashes of the names that need no word of granting."""
 
 
 class Match(NamedTuple):
@@ -123,25 +215,27 @@ def word_hashes(text: str) -> np.ndarray:
 def read_template(name: str, text: str) -> Template:
     words = Slice(pa.array([text])).words(ALPHANUMERIC, lower=True)
     hashes, long = words.hashes(), words.ends - words.starts >= LONG
-    least = COVERAGE * len(hashes) - np.count_nonzero(~long)
+    least, telling = COVERAGE * len(hashes) - np.count_nonzero(~long), word_hashes(TELLING.get(name, ""))
     if least < 1:
-        return Template(name, hashes, np.unique(hashes), COVERAGE * len(hashes))
-    return Template(name, hashes, np.unique(hashes[long]), least)
+        return Template(name, hashes, np.unique(hashes), COVERAGE * len(hashes), telling)
+    return Template(name, hashes, np.unique(hashes[long]), least, telling)
+
+
+def has_run(words: list[int], run: list[int]) -> bool:
+    """Whether the words of ``run`` stand in a row."""
+    return any(words[i : i + len(run)] == run for i in range(len(words) - len(run) + 1))
 
 
-def read_names(notices: dict[str, list[str]]) -> Names:
-    starts: list[set[int]] = []
-    licenses = {}
-    for name, wordings in notices.items():
-        for hashes in map(word_hashes, wordings):
-            key = np.zeros(1, np.uint64)
-            for size, word in enumerate(hashes):
-                key = mix(key + word)
-                if size == len(starts):
-                    starts.append(set())
-                starts[size].add(int(key[0]))
-            licenses[int(key[0])] = name
-    return Names([np.array(sorted(s), np.uint64) for s in starts], licenses)
+def read_names(notices: dict[str, list[str]], titles: dict[str, list[str]]) -> Names:
+    named = [(name, wording, table is titles) for table in (notices, titles) for name, wordings in table.items() for wording in wordings]
+    words = Slice(pa.array([wording for _, wording, _ in named], pa.string())).words(ALPHANUMERIC, lower=True)
+    hashes, keys, starts = words.hashes(), np.zeros(len(named), np.uint64), []
+    for size in range(max(words.counts, default=0)):
+        longer = words.counts > size
+        keys[longer] = mix(keys[longer] + hashes[words.bounds[:-1][longer] + size])
+        starts.append(np.unique(keys[longer]))
+    licenses = {key: name for key, (name, _, _) in zip(keys.tolist(), named, strict=True)}
+    return Names(starts, licenses, {key for key, (_, _, alone) in zip(keys.tolist(), named, strict=True) if alone})
 
 
 def template_matches(words: Words, hashes: np.ndarray, template: Template) -> list[tuple[int, Match]]:
@@ -155,14 +249,15 @@ def template_matches(words: Words, hashes: np.ndarray, template: Template) -> li
     for owner, cell in np.unique(np.stack([words.owner[dense], dense // n], 1), axis=0).tolist():
         low = max(cell * n, int(words.bounds[owner]))
         high = min(cell * n + width + n, int(words.bounds[owner + 1]))
-        pairs = align(template.words.tolist(), hashes[low:high].tolist())
-        if len(pairs) >= COVERAGE * n:
+        stretch = hashes[low:high].tolist()
+        pairs = align(template.words.tolist(), stretch)
+        if len(pairs) >= COVERAGE * n and has_run(stretch[pairs[0][1] : pairs[-1][1] + 1], template.telling.tolist()):
             found.append((owner, Match(template.license, len(pairs), len(pairs) / n, low + pairs[0][1], low + pairs[-1][1] + 1)))
     return found
 
 
 def name_matches(words: Words, hashes: np.ndarray, names: Names, grants: set[int]) -> list[tuple[int, Match]]:
-    """Names that follow a word of granting, with the text they are in."""
+    """Titles, and names that follow a word of granting, with the text they are in."""
     at, key, found = np.arange(len(hashes)), np.zeros(len(hashes), np.uint64), []
     for size, starts in enumerate(names.starts):
         inside = at + size < words.bounds[words.owner[at] + 1]
@@ -171,9 +266,11 @@ def name_matches(words: Words, hashes: np.ndarray, names: Names, grants: set[int
         known = contained(key, starts)
         at, key = at[known], key[known]
         for first, whole in zip(at.tolist(), key.tolist(), strict=True):
+            if whole not in names.licenses:
+                continue
             owner = int(words.owner[first])
             before = hashes[max(first - REACH - 1, int(words.bounds[owner])) : first].tolist()
-            if whole in names.licenses and not grants.isdisjoint(before):
+            if whole in names.titles or not grants.isdisjoint(before):
                 found.append((owner, Match(names.licenses[whole], size + 1, 1.0, first, first + size + 1)))
     return found
 
@@ -218,5 +315,5 @@ def find_licenses(
     """
     fields = "n_words long, licenses array<struct<license: string, coverage: double, first: int, stop: int>>"
     known = [read_template(*item) for item in templates.items()]
-    names, grants = read_names(notices), set(word_hashes(GRANTS).tolist())
+    names, grants = read_names(notices, TITLES if notices is NOTICES else {}), set(word_hashes(GRANTS).tolist())
     return annotate(docs, fields, lambda part: scan_slice(part, known, names, grants), keep)
