@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from tidemark.llm import language
 
 SOUNDS = {"aa": "ka lo mi ta re so", "bb": "sch ung ein ver ich der", "cc": "éa où ça ité aux eur"}
@@ -37,3 +39,11 @@ def test_more_languages_than_a_mask_word_holds(spark, docs):
 def test_nothing_learned(spark, docs):
     filters = language.learn(spark.createDataFrame([], "text string, lang string"))
     assert language.identify(docs((1, "abc")), filters).first()["lang_pred"] == "und"
+
+
+def test_neighbours_do_not_change_a_score():
+    texts = ["ka", "schver", "", "éa où", "ka"]
+    near, bounds = language.grams(pa.array(texts))
+    for i, text in enumerate(texts):
+        alone, _ = language.grams(pa.array([text]))
+        assert near[bounds[i] : bounds[i + 1]].tolist() == alone.tolist() and len(alone) == len(text.encode()) + 2

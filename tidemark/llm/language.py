@@ -39,7 +39,7 @@ class LanguageFilters(NamedTuple):
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Packed n-grams of letters and blanks of the padded texts, and where each text's begin."""
+    """Packed n-grams of letters and blanks within each padded text, and where each text's begin."""
     part = Slice(pc.binary_join_element_wise("  ", texts.fill_null(""), "    ", ""))
     data = fold_case(part.data)
     codes = np.where(_LETTERS[data], data, 0x20).astype(np.uint64)
@@ -47,7 +47,10 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     packed = np.zeros(n, np.uint64)
     for j in range(GRAM):
         packed = packed << np.uint64(8) | codes[j : j + n]
-    return packed, np.minimum(part.offsets, n)
+    whole = np.ones(n, bool)
+    for j in range(1, GRAM):
+        whole[part.offsets[1:-1] - j] = False
+    return packed[whole], part.offsets - (GRAM - 1) * np.arange(len(part.offsets))
 
 
 def places(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
