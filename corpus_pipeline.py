@@ -17,6 +17,11 @@ MIN_LANGUAGE_SCORE = 0.3
 """Share of n-grams that the best language must explain."""
 
 
+def row_key() -> F.Column:
+    """Tells apart rows that differ in id or text; rows with an id sort before those without."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, ``lang`` filled in where it was missing."""
     found = language.identify(docs, language.learn(docs))
@@ -25,11 +30,14 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; one of repeated rows."""
-    groups = similarity.similar_documents(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of similar ones; one of repeated rows.
+
+    Different texts stay apart when they share an id or have none.
+    """
+    keyed = docs.withColumn("key", row_key())
+    groups = similarity.similar_documents(keyed.select(F.col("key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +47,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the copies that bring each source to its weight."""
-    copies = jobs.mix_sources(docs).select("doc_id", F.explode("uses").alias("use")).drop("use")
-    return docs.join(copies, "doc_id").select(docs.columns)
+    """Documents in the copies that bring each source to its weight; no two rows may agree in id and text."""
+    keyed = docs.withColumn("key", row_key())
+    copies = jobs.mix_sources(keyed.withColumn("doc_id", F.col("key"))).select(F.col("doc_id").alias("key"), F.explode("uses").alias("use"))
+    return keyed.join(copies, "key").select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,3 +20,17 @@ def test_stages(spark, tmp_path):
     assert counts["benchmark"] == [*range(20), 33]
     assert set(counts["mix"]) <= set(counts["benchmark"]) and len(counts["mix"]) > 25
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(counts["mix"])
+
+
+def test_texts_without_or_with_a_shared_id(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    rows = [(None, text(1)), (None, text(2)), (None, text(2)), (7, text(3)), (7, text(4)), (7, text(4)), (None, text(5)), (8, text(5)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s0") for i, t in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.distinct(spark, docs, "")
+    key = lambda row: (str(row[0]), str(row[1]))
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=key) == sorted(
+        [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(4)), (8, text(5)), (None, None)], key=key
+    )
+    mixed = [(r["doc_id"], r["text"]) for r in corpus_pipeline.mixed(spark, kept.where("text is not null"), "").collect()]
+    assert set(mixed) == {(None, text(1)), (None, text(2)), (7, text(3)), (7, text(4)), (8, text(5))}
+    assert len(mixed) in (7, 8)
