@@ -40,3 +40,17 @@ def test_decisions_reach_aliases_and_allow_wins(verdicts):
     links = [("http://two.com/", "http://four.com/"), ("http://four.com/", "http://good.net/")]
     assert [r[3] for r in verdicts(urls, html)] == ["block", "block", "block", "allow"]
     assert [r[3] for r in verdicts(urls, html, links)] == ["block", "block", "allow", "allow"]
+
+
+def test_relative_and_escaped_targets(verdicts):
+    # Made-up pages; each but the last two is an alias of a page on bad.org.
+    html = {
+        0: '<link rel="canonical" href="//bad.org/x">',
+        1: '<link rel="canonical" href="../b?x=1&amp;copy=2">',
+        2: '<link rel="canonical" href="https://bad.org/y">',
+        3: '<base href="http://bad.org/dir/"><meta http-equiv="refresh" content="0; url=z">',
+        4: '<link rel="canonical" href="/other">',
+        5: '<link rel="canonical" href="//[bad.org/">',
+    }
+    urls = ["http://one.com/", "http://two.com/a/c/d", "http://two.com/a/b?x=1&copy=2", "http://three.com/", "http://four.com/", "http://five.com/"]
+    assert [r[3] for r in verdicts(urls, html)] == ["block"] * 4 + ["allow"] * 2

@@ -7,8 +7,13 @@ a member is explicitly allowed, else blocked if a member is blocked.
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from collections.abc import Iterator
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +21,10 @@ from tidemark.llm.components import components
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 TRACKING = r"(?i)(?<=[?&])(utm_[^=&#]*|ref|fbclid|gclid)=[^&#]*(&|(?=#|$))"
-LINK_TAG = r"(?is)<(?:link|meta)\b[^>]*>"
+LINK_TAG = r"(?is)<(?:link|meta|base)\b[^>]*>"
+HREF = r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+ENTITY = re.compile(r"&(?:#\d+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);")
+SCHEME = re.compile(r"[a-zA-Z][a-zA-Z0-9+.-]*:")
 
 
 def host(url: str) -> F.Column:
@@ -36,12 +44,31 @@ def usual_address(url: str) -> F.Column:
     return F.regexp_replace(address, r"[?&/]+$", "")
 
 
+def resolve(url: str, target: str) -> str | None:
+    """The absolute address of a link as written in the page at ``url``; null if it is malformed."""
+    target = ENTITY.sub(lambda m: html.unescape(m[0]), target)
+    try:
+        return target if SCHEME.match(target) else urljoin(url, target)
+    except ValueError:
+        return None
+
+
+def resolve_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        urls, bases, targets = (column.to_pylist() for column in batch.columns)
+        found = [resolve(resolve(url, base or "") or url, target) for url, base, target in zip(urls, bases, targets, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["url", "target"])
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """Absolute addresses that a page names as its canonical one or redirects to."""
-    tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(LINK_TAG), F.lit(0))).alias("tag"))
-    canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"), F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
+    """Addresses that a page names as its canonical one or redirects to, made absolute."""
+    tags = pages.where("url like '%://%'").select("url", F.regexp_extract_all("html", F.lit(LINK_TAG), F.lit(0)).alias("tags"))
+    base = F.get(F.filter("tags", lambda tag: tag.rlike(r"(?i)^<base\b.*\bhref\s*=")), F.lit(0))
+    tags = tags.select("url", F.regexp_extract(base, HREF, 1).alias("base"), F.explode("tags").alias("tag"))
+    canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"), F.regexp_extract("tag", HREF, 1))
     refresh = F.when(F.col("tag").rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"), F.regexp_extract("tag", r"(?i)\burl\s*=\s*['\"]?([^\"'\s>]+)", 1))
-    return tags.select("url", F.coalesce(canonical, refresh).alias("target")).where("target like '%://%'")
+    links = tags.select("url", "base", F.coalesce(canonical, refresh).alias("target")).where("target != ''")
+    return links.mapInArrow(resolve_links, "url string, target string").where("target like '%://%'")
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
