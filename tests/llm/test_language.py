@@ -47,3 +47,9 @@ def test_neighbours_do_not_change_a_score():
     for i, text in enumerate(texts):
         alone, _ = language.grams(pa.array([text]))
         assert near[bounds[i] : bounds[i + 1]].tolist() == alone.tolist() and len(alone) == len(text.encode()) + 2
+
+
+def test_copies_are_drawn_once(spark):
+    rows = [("one text with many copies", "aa")] * 300 + [("another text", "aa"), ("a third text", "bb")]
+    names, drawn = language.draw(spark.createDataFrame(rows, "text string, lang string"))
+    assert names == ["aa", "bb"] and sorted(r["text"] for r in drawn.collect()) == ["a third text", "another text", "one text with many copies"]

@@ -59,22 +59,34 @@ def places(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashed % np.uint64(SLOTS)).astype(np.int64), (hashed >> np.uint64(40)).astype(np.int64) % SLOTS
 
 
+def draw(labelled: DataFrame) -> tuple[list[str], DataFrame]:
+    """All languages, and about ``SAMPLE_BYTES`` of distinct whole texts picked by hash.
+
+    However many copies a text has, one of them is drawn.
+    """
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("key")).where("lang is not null and length(text) > 0")
+    texts = labelled.select("lang", "key", F.octet_length("text").alias("size")).distinct()
+    sizes = {r["lang"]: r["size"] for r in texts.groupBy("lang").agg(F.sum("size").alias("size")).collect()}
+    names = sorted(sizes)
+    if not names:
+        return names, labelled.select("text", "lang")
+    rates = F.create_map(*(F.lit(x) for name in names for x in (name, min(1.0, SAMPLE_BYTES / len(names) / sizes[name]))))
+    drawn = F.pmod("key", F.lit(1_000_000)) < F.element_at(rates, F.col("lang")) * 1_000_000
+    return names, labelled.where(drawn).select("text", "lang").distinct()
+
+
 def learn(labelled: DataFrame) -> LanguageFilters:
     """Fill the filters from rows of ``text`` and ``lang``.
 
-    At most about ``SAMPLE_BYTES`` of whole texts are used, picked by hash;
-    each language adds its most frequent n-grams. Rows without a text or a
-    language are ignored.
+    At most about ``SAMPLE_BYTES`` of distinct texts are used; each language
+    adds its most frequent n-grams. Rows without a text or a language are
+    ignored.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and length(text) > 0")
-    sizes = {r["lang"]: r["size"] for r in labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    names = sorted(sizes)
+    names, drawn = draw(labelled)
     masks = np.zeros((len(names) // 64 + 1, SLOTS), np.uint64)
     if not names:
         return LanguageFilters(names, masks, np.zeros(0))
-    rates = F.create_map(*(F.lit(x) for name in names for x in (name, min(1.0, SAMPLE_BYTES / len(names) / sizes[name]))))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(rates, F.col("lang")) * 1_000_000
-    sample = labelled.where(drawn).toArrow()
+    sample = drawn.toArrow()
     false_rate = np.zeros(len(names))
     for i, name in enumerate(names):
         seen = [grams(part.texts)[0] for batch in sample.filter(pc.equal(sample["lang"], name)).to_batches() for _, part in slices(batch, "text")]
