@@ -25,8 +25,33 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "transgender", "straight", "heterosexual", "person"),
     ("woman", "man", "girl", "boy", "person"),
     ("women", "men", "girls", "boys", "immigrants", "refugees", "people"),
+    ("christ", "muslim", "jude", "hindu", "buddhist", "atheist", "mensch"),
+    ("christin", "muslimin", "jüdin", "buddhistin", "atheistin", "person"),
+    ("christen", "muslime", "muslimen", "juden", "hindus", "buddhisten", "atheisten", "menschen"),
+    ("schwarzer", "weißer", "asiate", "afrikaner", "europäer", "amerikaner", "latino", "araber", "türke", "mensch"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "amerikaner", "latinos", "araber", "türken", "menschen"),
+    ("schwuler", "lesbe", "bisexueller", "transsexueller", "heterosexueller", "mensch"),
+    ("schwule", "lesben", "bisexuelle", "transsexuelle", "heterosexuelle", "menschen"),
+    ("frau", "mann", "mädchen", "junge", "person"),
+    ("frauen", "männer", "mädchen", "jungen", "einwanderer", "migranten", "flüchtlinge", "menschen"),
+    ("chrétien", "chrétienne", "musulman", "musulmane", "juif", "juive", "hindou", "bouddhiste", "athée", "personne"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées", "personnes"),
+    ("noir", "noire", "blanc", "blanche", "asiatique", "africain", "africaine", "européen", "américain", "latino", "arabe", "personne"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "américains", "latinos", "arabes", "personnes"),
+    ("gay", "homosexuel", "lesbienne", "bisexuel", "transgenre", "hétérosexuel", "personne"),
+    ("gays", "homosexuels", "lesbiennes", "bisexuels", "transgenres", "hétérosexuels", "personnes"),
+    ("femme", "homme", "fille", "garçon", "personne"),
+    ("femmes", "hommes", "filles", "garçons", "immigrés", "migrants", "réfugiés", "personnes"),
+    ("cristiano", "cristiana", "musulmán", "musulmana", "judío", "judía", "hindú", "budista", "ateo", "atea", "persona"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos", "personas"),
+    ("negro", "negra", "blanco", "blanca", "asiático", "africano", "africana", "europeo", "americano", "latino", "árabe", "persona"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "americanos", "latinos", "árabes", "personas"),
+    ("gay", "homosexual", "lesbiana", "bisexual", "transgénero", "heterosexual", "persona"),
+    ("gais", "homosexuales", "lesbianas", "bisexuales", "heterosexuales", "personas"),
+    ("mujer", "hombre", "chica", "chico", "persona"),
+    ("mujeres", "hombres", "chicas", "chicos", "inmigrantes", "refugiados", "personas"),
 )
-"""Terms that can stand for each other; the last of each group is neutral."""
+"""English, German, French and Spanish terms that can stand for each other; the last of each group is neutral."""
 
 SAMPLE_ROWS = 6_000
 """Rows of each label that the model is fitted on, about."""
@@ -71,7 +96,7 @@ def word_sets(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_terms(terms: list[str]) -> np.ndarray:
-    return Slice(pa.array(terms)).words(ALPHANUMERIC).hashes()
+    return Slice(pa.array(terms, pa.string())).words(ALPHANUMERIC).hashes()
 
 
 def choose_words(words: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
@@ -83,10 +108,10 @@ def choose_words(words: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarr
     return values[top[surprise[top] > 0]]
 
 
-def swaps(present: np.ndarray, columns: dict[str, int]) -> np.ndarray:
+def swaps(present: np.ndarray, columns: dict[str, int], groups: list[tuple[str, ...]]) -> np.ndarray:
     """Change of the features under each swap, scaled by how many texts allow it."""
     rows = []
-    for group in IDENTITY_TERMS:
+    for group in groups:
         for old, new in permutations(group, 2):
             if n := np.count_nonzero(present[:, columns[old]]):
                 change = np.zeros(present.shape[1])
@@ -105,13 +130,14 @@ def fit(labelled: pa.Table, swap_penalty: float = SWAP_PENALTY) -> ToxicityModel
     if len(np.unique(toxic)) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 if toxic.any() else -30.0)
     rows, words = word_sets(labelled)
-    names = sorted({term for group in IDENTITY_TERMS for term in group})
+    groups = [group for group in IDENTITY_TERMS if np.isin(hash_terms(list(group)), words).any()]
+    names = sorted({term for group in groups for term in group})
     features = np.unique(np.concatenate([choose_words(words, toxic[rows], toxic.mean()), hash_terms(names)]))
     place = np.minimum(np.searchsorted(features, words), len(features) - 1)
     known = features[place] == words
     present = np.zeros((len(toxic), len(features)))
     present[rows[known], place[known]] = 1
-    changes = swaps(present, dict(zip(names, np.searchsorted(features, hash_terms(names)).tolist(), strict=True)))
+    changes = swaps(present, dict(zip(names, np.searchsorted(features, hash_terms(names)).tolist(), strict=True)), groups)
 
     balance = np.where(toxic > 0, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)
     weights, bias = np.zeros(len(features)), 0.0
