@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, licenses, mixing, similarity, token_files, tokens, toxicity, urls
+from tidemark.llm import cleaning, decontamination, language, licenses, mixing, phrases, similarity, token_files, tokens, toxicity, urls
 from tidemark.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -119,3 +119,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses named in each document, the best covered first."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return licenses.find_licenses(docs, keep=["doc_id"]).select("doc_id", "n_words", F.get("licenses", F.lit(0))["license"].alias("license"), "licenses")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in the documents."""
+    return phrases.collocations(table(spark, folder, "documents"))
