@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, licenses, mixing, phrases, similarity, token_files, tokens, toxicity, urls
+from tidemark.llm import cleaning, decontamination, language, licenses, mixing, phrases, runs, similarity, token_files, tokens, toxicity, urls
 from tidemark.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -124,3 +124,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of each language in the documents."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, and digests of all runs and of the text without repeats."""
+    found = runs.find_runs(docs, keep=["doc_id"])
+    longest = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"))))
+    run = F.get(longest, F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    digests = F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")
+    summary = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), run.alias("run"), *digests)
+    length, period = -F.col("run.order"), F.col("run.period")
+    exponent = F.expr("-run.order * 1000 div run.period").alias("exponent_milli")
+    return summary.select("doc_id", "n_runs", "run.start", length.alias("length"), period.alias("period"), exponent, "runs_sha256", "collapsed_sha256")
