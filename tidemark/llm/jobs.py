@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import cleaning, decontamination, language, licenses, mixing, phrases, runs, similarity, token_files, tokens, toxicity, urls
+from tidemark.llm import cleaning, decontamination, language, licenses, mixing, phrases, repeats, runs, similarity, token_files, tokens, toxicity, urls
 from tidemark.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -137,3 +137,12 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     length, period = -F.col("run.order"), F.col("run.period")
     exponent = F.expr("-run.order * 1000 div run.period").alias("exponent_milli")
     return summary.select("doc_id", "n_runs", "run.start", length.alias("length"), period.alias("period"), exponent, "runs_sha256", "collapsed_sha256")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    sized = found.select("doc_id", "removed", "kept", lost.alias("n_removed"))
+    n_bytes = (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes")
+    return sized.select("doc_id", n_bytes, "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

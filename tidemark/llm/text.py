@@ -100,6 +100,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes."""
+    n = max(len(data) - size + 1, 0)
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])
+    found = sums[size : size + n] - sums[:n]
+    found *= down[:n]
+    return mix(found)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words, whoever owns them."""
     n = len(hashes) - size + 1
