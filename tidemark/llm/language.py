@@ -9,12 +9,13 @@ the language with the largest share of n-grams wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import Slice, annotate, fold_case, mix, per_text, slices
@@ -75,6 +76,19 @@ def draw(labelled: DataFrame) -> tuple[list[str], DataFrame]:
     return names, labelled.where(drawn).select("text", "lang").distinct()
 
 
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in each language, slice by slice."""
+    for batch in batches:
+        for rows, part in slices(batch, "text"):
+            packed, bounds = grams(part.texts)
+            langs = rows["lang"].dictionary_encode()
+            owner = np.repeat(np.asarray(langs.indices).astype(np.uint64), np.diff(bounds))
+            keys, n = np.unique(owner << np.uint64(8 * GRAM) | packed, return_counts=True)
+            lang = langs.dictionary.take(pa.array(keys >> np.uint64(8 * GRAM)))
+            found = (keys & np.uint64((1 << 8 * GRAM) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([lang, pa.array(found), pa.array(n.astype(np.int64))], names=["lang", "gram", "n"])
+
+
 def learn(labelled: DataFrame) -> LanguageFilters:
     """Fill the filters from rows of ``text`` and ``lang``.
 
@@ -84,16 +98,15 @@ def learn(labelled: DataFrame) -> LanguageFilters:
     """
     names, drawn = draw(labelled)
     masks = np.zeros((len(names) // 64 + 1, SLOTS), np.uint64)
-    if not names:
-        return LanguageFilters(names, masks, np.zeros(0))
-    sample = drawn.toArrow()
     false_rate = np.zeros(len(names))
+    if not names:
+        return LanguageFilters(names, masks, false_rate)
+    counts = drawn.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    top = counts.withColumn("place", order).where(F.col("place") <= GRAMS_PER_LANGUAGE).select("lang", "gram").toArrow()
     for i, name in enumerate(names):
-        seen = [grams(part.texts)[0] for batch in sample.filter(pc.equal(sample["lang"], name)).to_batches() for _, part in slices(batch, "text")]
-        values, counts = np.unique(np.concatenate([*seen, np.zeros(0, np.uint64)]), return_counts=True)
-        top = np.lexsort((values, -counts))[:GRAMS_PER_LANGUAGE]
         bit = np.uint64(1 << i % 64)
-        for slot in places(values[top]):
+        for slot in places(top.filter(pc.equal(top["lang"], name))["gram"].to_numpy().view(np.uint64)):
             masks[i // 64, slot] |= bit
         false_rate[i] = np.mean(masks[i // 64] & bit != 0) ** 2
     return LanguageFilters(names, masks, false_rate)
