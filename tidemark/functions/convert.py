@@ -93,6 +93,13 @@ class ColumnSpec:
         return "string"
 
 
+def spark_type(data_type: str, dims: str | None, is_unsigned: bool) -> str:
+    """The replica type of a source type given as its name and the text in its parentheses."""
+    sizes = [int(x) for x in re.findall(r"[0-9]+", dims or "")]
+    precision, scale = [*sizes, None, None][:2]
+    return ColumnSpec("", 0, data_type, "unsigned" if is_unsigned else "", precision, precision, scale, True, None, None, False, None).spark_type
+
+
 def specs_by_table(column_catalog: DataFrame, tbl: str) -> dict[str, list[ColumnSpec]]:
     """Column specs of table ``tbl`` per source, in ordinal order (collected:
     the catalog holds one row per source column)."""

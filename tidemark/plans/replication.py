@@ -13,6 +13,7 @@ from tidemark.functions.images import parse_image, vfield
 from tidemark.operators.events import bounded_broadcast, table_events, tables_events
 from tidemark.operators.history import move_chains, versions
 from tidemark.operators.replay import IN, INS, UPD, ReplayResult, base_rows, replay, replay_tables
+from tidemark.operators.typed_replay import replay_typed, write_typed
 from tidemark.plans.audit import batch_counters
 from tidemark.plans.shapes import MEMBERS, SHAPES, table_shape
 from tidemark.sources.sinks import publish_version, work_folder, write_table
@@ -57,6 +58,24 @@ def replay_rentals(spark: SparkSession, folder: str) -> DataFrame:
     return replay_table(spark, folder, "rentals").rows
 
 
+def replay_rentals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Fast replay of rentals: last change per two-column key wins, no presence checks."""
+    return replay_table(spark, folder, "rentals", upsert=True).rows
+
+
+def start_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed table after the whole log, rows and schema changes, one row per live row and column.
+
+    Typed tables, rejected dump rows and rejected events are written as well.
+    """
+    t = Tables(spark, folder)
+    root = work_folder(spark, "replica")
+    keyed = {r["tbl"] for r in t.table_catalog.where(F.size("key_cols") > 0).select("tbl").distinct().collect()}
+    replica = replay_typed(t.row_changes, t.table_catalog, t.column_catalog, {x: getattr(t, x) for x in keyed}, root)
+    write_typed(replica, f"{root}/tables")
+    return replica.rows.select("source", "tbl", "row_key", F.inline("fields"))
+
+
 def replay_upsert_members(spark: SparkSession, folder: str) -> DataFrame:
     """Fast replay: last change per key wins, no presence checks."""
     return replay_table(spark, folder, "members", upsert=True).rows
