@@ -30,5 +30,5 @@ def test_evolve_enum_adds_labels_and_reports_outsiders(spark):
 def test_text_columns_in_a_charset(spark):
     spec = [ColumnSpec("t", 1, "varchar", "varchar(10)", 10, None, None, True, None, None, False, None)]
     df = spark.createDataFrame([("café",)], "t string")
-    assert text_columns(df, spec, "utf8").first()["t"] == "café"
-    assert text_columns(df, spec, "ascii").first()["t"] == "caf?"
+    assert text_columns(df, spec, "utf8").first()["t"] == "café".encode()
+    assert text_columns(df, spec, "ascii").first()["t"] == b"caf?"

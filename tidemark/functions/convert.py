@@ -315,35 +315,32 @@ def conform(dump: DataFrame, specs: dict[str, list[ColumnSpec]], keep: tuple[str
     )
 
 
-# Character sets Spark can encode and decode.
+# Source character sets: the encoding Spark writes, and what it cannot hold.
+# utf8 takes at most three bytes a character, utf8mb4 four.
 CHARSETS = {
-    "utf8": "UTF-8", "utf8mb4": "UTF-8", "utf-8": "UTF-8", "latin1": "ISO-8859-1",
-    "iso-8859-1": "ISO-8859-1", "ascii": "US-ASCII", "us-ascii": "US-ASCII",
-    "utf16": "UTF-16", "utf-16": "UTF-16", "utf16le": "UTF-16LE", "utf-16le": "UTF-16LE",
-    "utf-16be": "UTF-16BE", "utf32": "UTF-32", "utf-32": "UTF-32",
+    "utf8": ("UTF-8", r"[^\x{0}-\x{FFFF}]"),
+    "utf8mb3": ("UTF-8", r"[^\x{0}-\x{FFFF}]"),
+    "utf8mb4": ("UTF-8", None),
+    "latin1": ("ISO-8859-1", r"[^\x{0}-\x{FF}]"),
+    "ascii": ("US-ASCII", r"[^\x{0}-\x{7F}]"),
+    "ucs2": ("UTF-16BE", r"[^\x{0}-\x{FFFF}]"),
+    "utf16": ("UTF-16BE", None),
+    "utf16le": ("UTF-16LE", None),
 }
 
 
-# Characters a single-byte charset cannot hold, replaced before encoding.
-OUTSIDE = {"US-ASCII": r"[^\x00-\x7F]", "ISO-8859-1": r"[^\x00-\xFF]"}
+def encoded(text: Column, charset: Column) -> Column:
+    """The bytes of a text in a source character set; each character it lacks becomes one ``?``."""
+    out = F.raise_error(F.concat(F.lit("unknown character set "), charset)).cast("binary")
+    for name, (encoding, outside) in CHARSETS.items():
+        fitted = F.regexp_replace(text, outside, "?") if outside else text
+        out = F.when(F.lower(charset) == name, F.encode(fitted, encoding)).otherwise(out)
+    return F.when(text.isNotNull(), out)
 
 
 def text_columns(df: DataFrame, specs: list[ColumnSpec], charset: str, skip_types: tuple[str, ...] = ()) -> DataFrame:
-    """Render every column except those of ``skip_types`` (hexed or bit
-    columns) as text in ``charset``; characters the charset cannot hold
-    become ``?``, as a lossy encoding conversion does."""
-    cs = CHARSETS.get(charset.lower())
-    if cs is None:
+    """Render every column as bytes in ``charset``, except bit columns and those of ``skip_types``."""
+    if charset.lower() not in CHARSETS:
         raise ValueError(f"charset {charset!r} is not supported")
-    out = []
-    for s in specs:
-        c = F.col(s.name)
-        if s.data_type in skip_types or s.data_type == "bit" or s.spark_type == "binary":
-            out.append(c)
-        else:
-            text = c.cast("string")
-            if cs in OUTSIDE:
-                text = F.regexp_replace(text, OUTSIDE[cs], "?")
-            out.append(F.decode(F.encode(text, cs), cs).alias(s.name))
-    rest = [F.col(c) for c in df.columns if c not in {s.name for s in specs}]
-    return df.select(*rest, *out)
+    text = [s.name for s in specs if s.data_type not in (*skip_types, "bit") and s.spark_type != "binary"]
+    return df.withColumns({n: encoded(F.col(n).cast("string"), F.lit(charset)) for n in text})
