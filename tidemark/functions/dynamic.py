@@ -52,46 +52,58 @@ def sizes(kind: Column) -> tuple[Column, Column]:
 
 def in_range(number: Column, kind: Column) -> Column:
     """Whether an integer's text fits its type."""
-    value = number.try_cast(WIDE)
     bound = lambda n: F.lit(str(n)).cast(WIDE)
-    fits = F.lit(False)
-    for name, (low, high, top) in INT_RANGES.items():
-        signed = (value >= bound(low)) & (value <= bound(high))
-        fits = F.when(kind["data_type"] == name, F.when(kind["is_unsigned"], (value >= 0) & (value <= bound(top))).otherwise(signed)).otherwise(fits)
-    return F.coalesce(fits, F.lit(False))
+    limits = F.create_map(*[x for name, ends in INT_RANGES.items() for x in (F.lit(name), F.array(*map(bound, ends)))])
+    fits = lambda p: F.when(kind["is_unsigned"], (p["n"] >= 0) & (p["n"] <= F.get(p["ends"], F.lit(2)))).otherwise(
+        (p["n"] >= F.get(p["ends"], F.lit(0))) & (p["n"] <= F.get(p["ends"], F.lit(1)))
+    )
+    return let(F.struct(number.try_cast(WIDE).alias("n"), F.try_element_at(limits, kind["data_type"]).alias("ends")), fits)
 
 
 def typed(text: Column, kind: Column) -> Column:
-    """``value`` of a text in a type, and the check it fails: ``type``, ``length`` or ``enum``, else null."""
+    """``value`` of a text in a type, and the check it fails: ``type``, ``length`` or ``enum``, else null.
+
+    Shared parts are computed once, which also keeps the plan small.
+    """
     name, (first, second) = kind["data_type"], sizes(kind)
-    number = F.trim(text)
-
-    def result(value: Column, ok: Column, check: str = "type") -> Column:
-        failed = text.isNotNull() & ~F.coalesce(ok, F.lit(False))
-        return F.struct(F.when(~failed, value).alias("value"), F.when(failed, F.lit(check)).alias("failed"))
-
-    zero = text.rlike(r"^0000-00-00( 00:00:00(\.0+)?)?$")
-    time = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$") & text.try_cast("timestamp_ntz").isNotNull()
-    day = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & text.try_cast("date").isNotNull()
-    places = F.coalesce(second, F.lit(0))
-    whole = F.when(number.rlike(r"^[+-]?[0-9]+$"), rounded(number, F.lit(0)))
-    exact = F.when(number.rlike(NUMBER), rounded(number, places))
-    digits = F.length(F.regexp_replace(exact, r"^-?0*|\.", ""))
-    bits = F.coalesce(first, F.lit(1))
-    narrow = (bits >= 63) | (whole.try_cast("bigint") < F.pow(F.lit(2.0), bits).cast("bigint"))
-    return (
-        F.when(name.isin(*INT_TYPES), result(whole, in_range(whole, kind)))
-        .when(name.isin("decimal", "numeric"), result(exact, digits <= F.coalesce(first, F.lit(10))))
-        .when(name.isin("float", "double", "real"), result(text.try_cast("double").cast("string"), text.try_cast("double").isNotNull()))
-        .when(name == "date", result(F.when(~zero, text), zero | day))
-        .when(name.isin(*DATETIME_TYPES), result(F.when(~zero, F.replace(text, F.lit("T"), F.lit(" "))), zero | time))
-        .when(name == "bit", result(whole, ~number.startswith("-") & narrow))
-        .when(name == "year", result(whole, whole.try_cast("int").isNotNull()))
-        .when(name.isin(*BINARY_TYPES), result(F.lower(text), text.rlike("^([0-9a-fA-F]{2})*$")))
-        .when(name.isin("char", "varchar"), result(text, first.isNull() | (F.char_length(text) <= first), "length"))
-        .when(name == "enum", result(text, F.array_contains(kind["enum_labels"], text), "enum"))
-        .otherwise(result(text, F.lit(True)))
-    )
+    decimal = name.isin("decimal", "numeric")
+    trimmed = F.trim(text)
+    numeric = F.when(decimal, trimmed.rlike(NUMBER)).otherwise(trimmed.rlike(r"^[+-]?[0-9]+$"))
+    number = F.when(decimal | name.isin(*INT_TYPES, "bit", "year"), F.when(numeric, rounded(trimmed, F.when(decimal, F.coalesce(second, F.lit(0))).otherwise(0))))
+
+    def judge(p: Column) -> Column:
+        text, number = p["text"], p["number"]
+        zero = text.rlike(r"^0000-00-00( 00:00:00(\.0+)?)?$")
+        time = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$") & text.try_cast("timestamp_ntz").isNotNull()
+        day = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & text.try_cast("date").isNotNull()
+        digits = F.length(F.regexp_replace(number, r"^-?0*|\.", ""))
+        bits = F.coalesce(first, F.lit(1))
+        narrow = (bits >= 63) | (number.try_cast("bigint") < F.pow(F.lit(2.0), bits).cast("bigint"))
+        value = (
+            F.when(decimal | name.isin(*INT_TYPES, "bit", "year"), number)
+            .when(name.isin("float", "double", "real"), text.try_cast("double").cast("string"))
+            .when(name.isin("date", *DATETIME_TYPES), F.when(~zero, F.replace(text, F.lit("T"), F.lit(" "))))
+            .when(name.isin(*BINARY_TYPES), F.lower(text))
+            .otherwise(text)
+        )
+        fits = (
+            F.when(name.isin(*INT_TYPES), in_range(number, kind))
+            .when(decimal, digits <= F.coalesce(first, F.lit(10)))
+            .when(name.isin("float", "double", "real"), text.try_cast("double").isNotNull())
+            .when(name == "date", zero | day)
+            .when(name.isin(*DATETIME_TYPES), zero | time)
+            .when(name == "bit", ~number.startswith("-") & narrow)
+            .when(name == "year", number.try_cast("int").isNotNull())
+            .when(name.isin(*BINARY_TYPES), text.rlike("^([0-9a-fA-F]{2})*$"))
+            .when(name.isin("char", "varchar"), first.isNull() | (F.char_length(text) <= first))
+            .when(name == "enum", F.array_contains(kind["enum_labels"], text))
+            .otherwise(True)
+        )
+        return F.struct(value.alias("value"), (text.isNotNull() & ~F.coalesce(fits, F.lit(False))).alias("failed"))
+
+    check = F.when(name.isin("char", "varchar"), "length").when(name == "enum", "enum").otherwise("type")
+    judged = let(F.struct(text.alias("text"), number.alias("number")), judge)
+    return let(judged, lambda r: F.struct(F.when(~r["failed"], r["value"]).alias("value"), F.when(r["failed"], check).alias("failed")))
 
 
 def recast(text: Column, old: Column, kind: Column) -> Column:

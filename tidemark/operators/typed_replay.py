@@ -15,17 +15,18 @@ through the casts, renames, added defaults and drops that came after them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.convert import spark_type
 from tidemark.functions.coords import at_or_after, before
-from tidemark.functions.dynamic import recast, typed
+from tidemark.functions.dynamic import let, recast, typed
 from tidemark.functions.images import bytes_to_unsigned, hex_lower, image_map
 from tidemark.operators import ddl_log
 from tidemark.operators.events import EVENT_ID, ROW_OPS, bounded_broadcast, needed_image_problem
-from tidemark.operators.evolve import NS_SEP, table_windows
+from tidemark.operators.evolve import table_windows
 from tidemark.operators.replay import TableShape, replay
 from tidemark.session import cut_lineage
 from tidemark.sources.sinks import write_table
@@ -99,17 +100,17 @@ def failed_checks(values: Column) -> Column:
     """What is wrong with an image under the columns in force, as (column_name, failed_check)."""
 
     def check(c: Column) -> Column:
-        found = typed(F.try_element_at(values, c["column_name"]), c["kind"])
-        missing = ~c["nullable"] & found["value"].isNull()
-        return F.struct(c["column_name"].alias("column_name"), F.coalesce(found["failed"], F.when(missing, F.lit("not_null"))).alias("failed_check"))
+        missing = lambda found: F.when(~c["nullable"] & found["value"].isNull(), F.lit("not_null"))
+        failed = let(typed(F.try_element_at(values, c["column_name"]), c["kind"]), lambda found: F.coalesce(found["failed"], missing(found)))
+        return F.struct(c["column_name"].alias("column_name"), failed.alias("failed_check"))
 
     return F.filter(F.transform("checks", check), lambda c: c["failed_check"].isNotNull())
 
 
-def key_fields(values: Column, width: int) -> list[Column]:
-    """The key parts of an image as they are in the final table; empty text for parts that a shorter key lacks."""
+def row_key(values: Column) -> Column:
+    """The key of an image as it is in the final table, as a JSON list; null if a part is missing."""
     parts = F.transform("keys", lambda c: carried(values, c))
-    return [F.when(F.size("keys") > i, F.get(parts, F.lit(i))).otherwise("").alias(f"k{i}") for i in range(width)]
+    return let(parts, lambda p: F.when(~F.exists(p, F.isnull), F.to_json(p)))
 
 
 def dump_image(dump: DataFrame, bit_columns: set[str]) -> Column:
@@ -123,67 +124,104 @@ def dump_image(dump: DataFrame, bit_columns: set[str]) -> Column:
     return F.to_json(F.struct(*[field(n, k) for n, k in dump.dtypes if n != "source"]), {"ignoreNullFields": "false"})
 
 
-def judged(rows: DataFrame, width: int, image: str) -> DataFrame:
-    """``rows`` with their image under the columns in force: ``failures`` and the fields of the generic table."""
+def judged(rows: DataFrame, image: str) -> DataFrame:
+    """``rows`` with their image under the columns in force: ``failures`` and ``generic``, the row of the one table replayed."""
     rows = rows.withColumn("_after", image_map(image))
     rows = rows.withColumn("failures", F.when(F.col("_after").isNotNull(), failed_checks(F.col("_after"))))
-    generic = F.struct(*key_fields(F.col("_after"), width), "version", F.col(image).alias("image"))
+    generic = F.struct("tbl", row_key(F.col("_after")).alias("key"), "version", "since", F.col(image).alias("image"))
     return rows.withColumn("generic", F.when(F.col("_after").isNotNull(), generic)).drop("_after")
 
 
-def replay_typed(log: DataFrame, tables: DataFrame, columns: DataFrame, dumps: dict[str, DataFrame], folder: str) -> TypedReplica:
-    """Replay ``log`` onto the dumps of all registered keyed tables and onto tables it creates.
+GENERIC = TableShape(("tbl", "key"), (("tbl", "string"), ("key", "string"), ("version", "int"), ("since", "string"), ("image", "string")))
+"""The one table that all tables are replayed as. ``since`` tells which contents of a table a row
+belongs to: they begin anew when it is created or truncated."""
 
-    ``tables`` and ``columns`` are the catalogs; ``dumps`` maps a table's name
-    to its rows of all sources. Results are written under ``folder``.
-    """
+
+@dataclass
+class Schemas:
+    """What the statements so far say: ``created`` registered tables, ``active`` tables with the window
+    of their events, and ``ways`` from each schema version to the last."""
+
+    created: DataFrame
+    active: DataFrame
+    ways: DataFrame
+
+
+def read_schemas(statements: DataFrame, tables: DataFrame, columns: DataFrame) -> Schemas:
+    """Analyse captured statements together with those that the catalogs stand for."""
     created = cut_lineage(registered_statements(tables, columns))
-    statements = ddl_log.analyse(ddl_log.ddl_events(log).unionByName(created.drop("tbl")))
-    windows = cut_lineage(table_windows(statements, statements))
-    ways = plans(ddl_log.versions(statements), windows)
-    width = ways.agg(F.max(F.size("keys"))).first()[0] or 1
-    start = F.coalesce("t_seq", "c_seq"), F.coalesce("t_pos", "c_pos")
-    open_tables = windows.where(~F.col("dropped")).select(*TABLE, start[0].alias("s_seq"), start[1].alias("s_pos"), "f_seq", "f_pos", "t_seq", "c_seq", "c_pos")
-
-    loaded = open_tables.where(F.isnull("t_seq")).join(created.select(*TABLE, F.col("log_seq").alias("c_seq"), F.col("log_pos").alias("c_pos")), [*TABLE, "c_seq", "c_pos"])
-    first = bounded_broadcast(ways.where("version = 0").join(loaded.select(*TABLE), TABLE))
+    found = ddl_log.analyse(ddl_log.ddl_events(statements).unionByName(created.drop("tbl")))
+    windows = cut_lineage(table_windows(found, found))
+    start = F.coalesce("t_seq", "c_seq").alias("s_seq"), F.coalesce("t_pos", "c_pos").alias("s_pos")
+    active = windows.where(~F.col("dropped")).select(*TABLE, *start, "f_seq", "f_pos", "t_seq", "c_seq", "c_pos")
+    active = active.withColumn("since", F.concat_ws(".", F.col("s_seq").cast("string"), F.col("s_pos").cast("string")))
+    return Schemas(created, cut_lineage(active), plans(ddl_log.versions(found), windows))
+
+
+def load_dumps(schemas: Schemas, dumps: dict[str, DataFrame], columns: DataFrame) -> DataFrame:
+    """Judged dump rows of the registered tables that still hold them."""
+    created = schemas.created.select(*TABLE, F.col("log_seq").alias("c_seq"), F.col("log_pos").alias("c_pos"))
+    loaded = schemas.active.where(F.isnull("t_seq")).join(created, [*TABLE, "c_seq", "c_pos"]).select(*TABLE, "since")
+    first = bounded_broadcast(schemas.ways.where("version = 0").join(loaded, TABLE))
     bits = {r["column_name"] for r in columns.where("data_type = 'bit'").select("column_name").distinct().collect()}
-    given = None
-    for name, dump in sorted(dumps.items()):
-        images = dump.distinct().select("source", F.lit(name).alias("tbl"), dump_image(dump, bits).alias("image"))
-        given = images if given is None else given.unionByName(images)
-    base = write_table(judged(given.join(first, TABLE), width, "image").select(*TABLE, "image", "failures", "generic"), f"{folder}/loaded")
+    images = [dump.distinct().select("source", F.lit(name).alias("tbl"), dump_image(dump, bits).alias("image")) for name, dump in sorted(dumps.items())]
+    return judged(reduce(DataFrame.unionByName, images).join(first, TABLE), "image").select(*TABLE, "image", "failures", "generic")
 
+
+def judge_events(log: DataFrame, schemas: Schemas) -> DataFrame:
+    """Row events that count for some table, with their failed checks and their images for the replay."""
     now = F.col("log_seq"), F.col("log_pos")
     rows = log.where(F.col("op").isin(*ROW_OPS)).select(*EVENT_ID, "tbl", "op", "before", "after", "batch_id")
-    rows = rows.join(bounded_broadcast(open_tables), TABLE).where(at_or_after(*now, F.col("s_seq"), F.col("s_pos")))
+    rows = rows.join(bounded_broadcast(schemas.active), TABLE).where(at_or_after(*now, F.col("s_seq"), F.col("s_pos")))
     rows = rows.where(F.isnull("f_seq") | before(*now, F.col("f_seq"), F.col("f_pos")))
-    rows = rows.join(bounded_broadcast(ways), TABLE).where(
+    rows = rows.join(bounded_broadcast(schemas.ways), TABLE).where(
         at_or_after(*now, F.col("from_seq"), F.col("from_pos")) & (F.isnull("to_seq") | before(*now, F.col("to_seq"), F.col("to_pos")))
     )
-    snapshot = created.select(*TABLE, F.col("log_seq").alias("p_seq"), F.col("log_pos").alias("p_pos"))
+    snapshot = schemas.created.select(*TABLE, F.col("log_seq").alias("p_seq"), F.col("log_pos").alias("p_pos"))
     rows = rows.join(bounded_broadcast(snapshot), TABLE, "left").where(F.isnull("p_seq") | before(F.col("p_seq"), F.col("p_pos"), *now))
-    rows = judged(rows, width, "after").withColumn("_before", image_map("before"))
-    old = F.when(F.col("_before").isNotNull(), F.struct(*key_fields(F.col("_before"), width)))
+    rows = judged(rows, "after").withColumn("_before", image_map("before"))
+    old = F.when(F.col("_before").isNotNull(), F.struct("tbl", row_key(F.col("_before")).alias("key")))
     problem = needed_image_problem(F.col("op"), F.col("before"), F.col("after"))
     problem = F.when(problem.isNotNull(), F.array(F.struct(F.lit(None).cast("string").alias("column_name"), problem.alias("failed_check"))))
     failures = F.coalesce(problem, F.when(F.col("op") != "delete", F.col("failures")))
-    events = write_table(rows.select(*EVENT_ID, "tbl", "op", "before", "after", "batch_id", failures.alias("failures"), old.alias("old"), "generic"), f"{folder}/events")
-
-    passed = F.coalesce(F.size("failures"), F.lit(0)) <= 0
-    space = F.concat_ws(NS_SEP, *TABLE).alias("source")
-    names = [f"k{i}" for i in range(width)]
-    shape = TableShape(tuple(names), (*((n, "string") for n in names), ("version", "int"), ("image", "string")))
-    changes = events.where(passed).select(space, *EVENT_ID[1:], "op", F.to_json("old").alias("before"), F.to_json("generic").alias("after"), "batch_id")
-    live = replay(base.where(passed).select(space, "generic.*"), changes, shape).rows
-    live = live.withColumns({"tbl": F.split("source", NS_SEP)[1], "source": F.split("source", NS_SEP)[0]})
-
-    final = live.join(bounded_broadcast(ways.select(*TABLE, "version", "finals", "keys")), [*TABLE, "version"]).withColumn("_v", image_map("image"))
-    row_key = F.array_join(F.slice(F.array(*names), F.lit(1), F.size("keys")), "|").alias("row_key")
+    return rows.select(*EVENT_ID, "tbl", "op", "before", "after", "batch_id", failures.alias("failures"), old.alias("old"), "generic")
+
+
+def passed() -> Column:
+    return F.coalesce(F.size("failures"), F.lit(0)) <= 0
+
+
+def generic_events(events: DataFrame) -> DataFrame:
+    """Judged events that passed, as events of the one generic table."""
+    return events.where(passed()).select(*EVENT_ID, "op", F.to_json("old").alias("before"), F.to_json("generic").alias("after"), "batch_id")
+
+
+def final_rows(live: DataFrame, schemas: Schemas) -> DataFrame:
+    """Rows of the generic table as their own tables hold them: ``row_key`` and ``fields``."""
+    # Parsed below the join, or Spark would parse the image again for each column.
+    known = live.withColumn("_v", image_map("image")).join(bounded_broadcast(schemas.ways.select(*TABLE, "version", "finals")), [*TABLE, "version"])
     fields = F.transform("finals", lambda c: F.struct(c["name"].alias("column_name"), c["shown"].alias("data_type"), carried(F.col("_v"), c).alias("value")))
-    rows = write_table(final.select(*TABLE, row_key, fields.alias("fields")), f"{folder}/rows", partition_by=TABLE)
-    last = ways.where(F.isnull("to_seq")).select(*TABLE, F.inline("finals")).select(*TABLE, "ordinal", F.col("name").alias("column_name"), "final_kind.*")
-    return TypedReplica(rows, last, base.where(~passed).drop("generic"), events.where(~passed).drop("old", "generic"))
+    return known.select(*TABLE, F.array_join(F.from_json("key", "array<string>"), "|").alias("row_key"), fields.alias("fields"))
+
+
+def replay_typed(log: DataFrame, tables: DataFrame, columns: DataFrame, dumps: dict[str, DataFrame], folder: str) -> TypedReplica:
+    """Replay ``log`` onto the dumps of all registered keyed tables and onto tables it creates.
+
+    ``tables`` and ``columns`` are the catalogs; ``dumps`` maps a table's name
+    to its rows of all sources. Results are written under ``folder``.
+    """
+    schemas = read_schemas(log, tables, columns)
+    base = write_table(load_dumps(schemas, dumps, columns), f"{folder}/loaded")
+    events = write_table(judge_events(log, schemas), f"{folder}/events")
+    live = replay(base.where(passed()).select("source", "generic.*"), generic_events(events), GENERIC).rows
+    rows = write_table(final_rows(live, schemas), f"{folder}/rows", partition_by=TABLE)
+    return TypedReplica(rows, final_columns(schemas), base.where(~passed()).drop("generic"), events.where(~passed()).drop("old", "generic"))
+
+
+def final_columns(schemas: Schemas) -> DataFrame:
+    """The columns of each table after the last statement."""
+    last = schemas.ways.where(F.isnull("to_seq")).select(*TABLE, F.inline("finals"))
+    return last.select(*TABLE, "ordinal", F.col("name").alias("column_name"), "final_kind.*")
 
 
 def write_typed(replica: TypedReplica, folder: str) -> dict[tuple[str, str], str]:
