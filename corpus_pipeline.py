@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, jobs, language, mixing, similarity
+from tidemark.llm import decontamination, jobs, language, similarity
 from tidemark.llm.storage import saved
 
 MIN_LANGUAGE_SCORE = 0.3

@@ -179,7 +179,7 @@ def history(seed):
     return dump, log, models
 
 
-@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("seed", range(4))
 def test_equals_serial_model(spark, tmp_path, seed):
     dump, log, models = history(seed)
     rows = [("s1", "db", tbl, op, f"log.{5 + i // 90}", 5 + i // 90, 10 * i + 4, 0, i, old, new, text, 1) for i, (tbl, op, old, new, text) in enumerate(log)]

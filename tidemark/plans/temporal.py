@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.coords import COORD, segment
-from tidemark.functions.images import image_map, is_object, parse_image, vfield
+from tidemark.functions.images import image_map, parse_image, vfield
 from tidemark.operators.as_of import ABSENT, coordinate, rows_before, spans
 from tidemark.operators.events import EVENT_ID, bounded_broadcast, distinct_events
 from tidemark.operators.replay import IN, INS, ReplayResult
