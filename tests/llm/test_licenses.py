@@ -74,3 +74,18 @@ def test_common_notices_and_their_relatives(docs):
         "see https://creativecommons.org/licenses/by-nc-nd/2.5/": "CC-BY-NC-ND-2.5",
     }
     assert listed(docs, cases) == [[name] for name in cases.values()]
+
+
+def test_filling_may_stand_within_a_name_but_other_words_may_not(docs):
+    # Notices made up for the test.
+    cases = {
+        "licensed under the Apache Software License, the version v 2.0": ["Apache-2.0"],
+        "released under version 3 of the GNU GPL": ["GPL-3.0"],
+        "under the GNU General Public License version 3. Section 3 names version 3": ["GPL-3.0"],
+        "licensed under the GNU General and not so Public License version 3": [],
+        "licensed under Apache 2.0": [],
+        "licensed under " + "the " * 5000 + "GPL": [],
+        "": [],
+    }
+    assert listed(docs, cases) == list(cases.values())
+    assert find_licenses(docs().where("false")).count() == 0

@@ -1,19 +1,22 @@
-"""Find license texts by patience alignment, and license notices by exact names.
+"""Find license texts and license notices by patience alignment.
 
 Words that occur once in both a template and a stretch of a document anchor
 them to each other. The longest run of anchors in rising order is kept and the
 gaps between are aligned in the same way. The share of template words aligned
 is the template's coverage, which small edits hardly change.
 
-In a notice of a few words a single one tells licenses apart. There the name
-and version must stand without gaps or extra words, soon after a word of
-granting such as "licensed" or "under".
+In a notice of a few words a single one tells licenses apart. There the first
+word of a license's name marks a place, the stretch from it runs on as long as
+its words belong to the name or are mere filling, such as "version" or "of the",
+and the alignment must cover the whole name. A word of granting such as
+"licensed" or "under" has to come soon before.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm.decontamination import contained
-from tidemark.llm.text import ALPHANUMERIC, Slice, Words, annotate, mix
+from tidemark.llm.text import ALPHANUMERIC, Slice, Words, annotate
 
 COVERAGE = 0.8
 LONG = 5
 """Bytes of a word that is rare enough to look for a template by."""
 GRANTS = "licensed released under subject"
+LONGEST_NAME = 30
+"""Words from the first to the last of a license's name, filling included, at most."""
 REACH = 12
 """Words between a word of granting and the name of the license, at most."""
+FILLING = "the a of license version v gnu software either as published by free foundation international unported generic"
+"""Words that may stand within the name of a license without making it another one."""
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
     documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -75,16 +82,8 @@ TELLING = {
 
 def gnu_names(kind: str, short: str, version: str) -> list[str]:
     """How notices call a version of a GNU license."""
-    name = f"GNU {kind} Public License"
-    numbers = [f"version {version}", f"v{version}", f"v {version}", version]
-    called = [name, f"{name} {short}", short, f"GNU {short}"]
-    published = [f"{x} as published by the Free Software Foundation" for x in (name, f"{name} {short}")]
-    return [
-        *(f"{x} {n}" for x in called for n in numbers),
-        *(f"{short}v{version}{x}" for x in ("", " license")),
-        *(f"version {version} of the {x}" for x in called),
-        *(f"{x} {either}version {version}" for x in published for either in ("", "either ")),
-    ]
+    called = [f"GNU {kind} Public License", short]
+    return [*(f"{x} {n}" for x in called for n in (version, f"v{version}")), f"{short}v{version}", *(f"version {version} {x}" for x in called)]
 
 
 def commons_names(kind: str, version: str) -> list[str]:
@@ -93,8 +92,7 @@ def commons_names(kind: str, version: str) -> list[str]:
     for part in kind.split("-"):
         long = [f"{x} {y}" for x in long for y in COMMONS_PARTS[part]]
     called = [f"CC {kind}", f"Creative Commons {kind}", *(f"{c}{x}" for c in ("Creative Commons", "CC") for x in long)]
-    between = ["", "License ", "International ", "Unported ", "version ", "License version ", "v "]
-    return [*(f"{x} {y}{version}" for x in called for y in between), *(f"{x} v{version}" for x in called)]
+    return [f"{x} {n}{version}" for x in called for n in ("", "v")]
 
 
 COMMONS_PARTS = {
@@ -104,9 +102,9 @@ COMMONS_PARTS = {
     "ND": ["NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs"],
 }
 COMMONS = [(kind, v) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")]
-NUMBERS = ("version ", "v ", "v", "")
+NUMBERS = ("", "v")
 NOTICES = {
-    **{f"Apache-{v}": [f"Apache {s}License {n}{v}" for s in ("", "Software ") for n in NUMBERS] + [f"Apache {v} License"] for v in ("1.0", "1.1", "2.0")},
+    **{f"Apache-{v}": [f"Apache License {n}{v}" for n in NUMBERS] + [f"Apache {v} License"] for v in ("1.0", "1.1", "2.0")},
     **{f"GPL-{v}.0": gnu_names("General", "GPL", v) for v in "123"},
     "LGPL-2.0": gnu_names("Library General", "LGPL", "2") + gnu_names("Lesser General", "LGPL", "2"),
     "LGPL-2.1": gnu_names("Lesser General", "LGPL", "2.1"),
@@ -190,13 +188,11 @@ class Template(NamedTuple):
     """Words that the stretch must have in a row."""
 
 
-class Names(NamedTuple):
-    starts: list[np.ndarray]
-    """Sorted hashes of the first word of all names, of their first two words, and so on."""
-    licenses: dict[int, str]
-    """Licenses by the hash of their whole name."""
-    titles: set[int]
-    """Hashes of the names that need no word of granting."""
+class Name(NamedTuple):
+    license: str
+    words: list[int]
+    granted: bool
+    """Whether a word of granting has to come before."""
 
 
 class Match(NamedTuple):
@@ -226,16 +222,15 @@ def has_run(words: list[int], run: list[int]) -> bool:
     return any(words[i : i + len(run)] == run for i in range(len(words) - len(run) + 1))
 
 
-def read_names(notices: dict[str, list[str]], titles: dict[str, list[str]]) -> Names:
-    named = [(name, wording, table is titles) for table in (notices, titles) for name, wordings in table.items() for wording in wordings]
+def read_names(notices: dict[str, list[str]], titles: dict[str, list[str]]) -> dict[int, list[Name]]:
+    """Names of licenses by the hash of their first word."""
+    named = [(name, wording, table is notices) for table in (notices, titles) for name, wordings in table.items() for wording in wordings]
     words = Slice(pa.array([wording for _, wording, _ in named], pa.string())).words(ALPHANUMERIC, lower=True)
-    hashes, keys, starts = words.hashes(), np.zeros(len(named), np.uint64), []
-    for size in range(max(words.counts, default=0)):
-        longer = words.counts > size
-        keys[longer] = mix(keys[longer] + hashes[words.bounds[:-1][longer] + size])
-        starts.append(np.unique(keys[longer]))
-    licenses = {key: name for key, (name, _, _) in zip(keys.tolist(), named, strict=True)}
-    return Names(starts, licenses, {key for key, (_, _, alone) in zip(keys.tolist(), named, strict=True) if alone})
+    hashes, names = words.hashes().tolist(), {}
+    for i, (name, _, granted) in enumerate(named):
+        own = hashes[words.bounds[i] : words.bounds[i + 1]]
+        names.setdefault(own[0], []).append(Name(name, own, granted))
+    return names
 
 
 def template_matches(words: Words, hashes: np.ndarray, template: Template) -> list[tuple[int, Match]]:
@@ -256,22 +251,23 @@ def template_matches(words: Words, hashes: np.ndarray, template: Template) -> li
     return found
 
 
-def name_matches(words: Words, hashes: np.ndarray, names: Names, grants: set[int]) -> list[tuple[int, Match]]:
+def name_matches(words: Words, hashes: np.ndarray, names: dict[int, list[Name]]) -> list[tuple[int, Match]]:
     """Titles, and names that follow a word of granting, with the text they are in."""
-    at, key, found = np.arange(len(hashes)), np.zeros(len(hashes), np.uint64), []
-    for size, starts in enumerate(names.starts):
-        inside = at + size < words.bounds[words.owner[at] + 1]
-        at = at[inside]
-        key = mix(key[inside] + hashes[at + size])
-        known = contained(key, starts)
-        at, key = at[known], key[known]
-        for first, whole in zip(at.tolist(), key.tolist(), strict=True):
-            if whole not in names.licenses:
+    grants, filling, found = set(word_hashes(GRANTS).tolist()), set(word_hashes(FILLING).tolist()), []
+    for first in np.flatnonzero(contained(hashes, np.array(sorted(names), np.uint64))).tolist():
+        owner = int(words.owner[first])
+        low, high = int(words.bounds[owner]), int(words.bounds[owner + 1])
+        granted = not grants.isdisjoint(hashes[max(first - REACH - 1, low) : first].tolist())
+        near = hashes[first : min(first + LONGEST_NAME, high)].tolist()
+        there = set(near)
+        for name in names[near[0]]:
+            if (name.granted and not granted) or not there.issuperset(name.words):
                 continue
-            owner = int(words.owner[first])
-            before = hashes[max(first - REACH - 1, int(words.bounds[owner])) : first].tolist()
-            if whole in names.titles or not grants.isdisjoint(before):
-                found.append((owner, Match(names.licenses[whole], size + 1, 1.0, first, first + size + 1)))
+            allowed = filling.union(name.words)
+            stretch = list(takewhile(allowed.__contains__, near))
+            pairs = align(name.words, stretch)
+            if len(pairs) == len(name.words):
+                found.append((owner, Match(name.license, len(pairs), 1.0, first + pairs[0][1], first + pairs[-1][1] + 1)))
     return found
 
 
@@ -287,11 +283,11 @@ def best_apart(matches: list[Match], low: int, high: int) -> list[Match]:
     return sorted(best.values(), key=lambda m: (-m.coverage, -m.size, m.license))
 
 
-def scan_slice(part: Slice, templates: list[Template], names: Names, grants: set[int]) -> tuple[np.ndarray, list[list[dict]]]:
+def scan_slice(part: Slice, templates: list[Template], names: dict[int, list[Name]]) -> tuple[np.ndarray, list[list[dict]]]:
     words = part.words(ALPHANUMERIC, lower=True)
     hashes = words.hashes()
     matches: dict[int, list[Match]] = {}
-    for owner, match in [*(m for t in templates for m in template_matches(words, hashes, t)), *name_matches(words, hashes, names, grants)]:
+    for owner, match in [*(m for t in templates for m in template_matches(words, hashes, t)), *name_matches(words, hashes, names)]:
         matches.setdefault(owner, []).append(match)
     found: list[list[dict]] = [[] for _ in range(len(part))]
     for owner, some in matches.items():
@@ -315,5 +311,5 @@ def find_licenses(
     """
     fields = "n_words long, licenses array<struct<license: string, coverage: double, first: int, stop: int>>"
     known = [read_template(*item) for item in templates.items()]
-    names, grants = read_names(notices, TITLES if notices is NOTICES else {}), set(word_hashes(GRANTS).tolist())
-    return annotate(docs, fields, lambda part: scan_slice(part, known, names, grants), keep)
+    names = read_names(notices, TITLES if notices is NOTICES else {})
+    return annotate(docs, fields, lambda part: scan_slice(part, known, names), keep)
