@@ -242,7 +242,7 @@ def sequence_high_water(spark: SparkSession, folder: str) -> DataFrame:
                 "source", F.lit(tbl).alias("tbl"), F.lit(col).alias("column_name"), "high_water"
             )
             out = one if out is None else out.unionByName(one)
-    return out
+    return out if out is not None else spark.createDataFrame([], "source string, tbl string, column_name string, high_water bigint")
 
 
 def orphans_after_replay(spark: SparkSession, folder: str) -> DataFrame:
