@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import token_files, tokens
@@ -41,6 +43,21 @@ def test_every_prefix():
             assert [counts.upto(i) for i in range(len(text) + 1)] == [len(ids("byte_bpe_50k.json", text[:i])) for i in range(len(text) + 1)]
 
 
+def test_every_prefix_with_special_strings():
+    text = "the <|endoftext|> end<|endoftext|>"
+    counts = tokens.PrefixCounts(text, path("byte_bpe_50k.json"))
+    assert [counts.upto(i) for i in range(len(text) + 1)] == [len(ids("byte_bpe_50k.json", text[:i])) for i in range(len(text) + 1)]
+
+
+def test_counts_come_from_running_counts(monkeypatch):
+    asked = []
+    fit = tokens.PrefixCounts.fit
+    monkeypatch.setattr(tokens.PrefixCounts, "fit", lambda counts, budget: asked.append(budget) or fit(counts, budget))
+    part = SimpleNamespace(texts=pa.array(["one two three", ""]))
+    assert tokens.count_slice(part, path("byte_bpe_50k.json"), 2)[0] == [len(ids("byte_bpe_50k.json", t)) for t in ("one two three", "")]
+    assert asked == [2, 2]
+
+
 def test_memory_limit_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED", 2)
     memory = tokens.ChunkMemory(path("byte_bpe_50k.json"), len)
