@@ -94,3 +94,16 @@ def test_delivery_turns_the_dump_into_the_replica(spark, data_dir, name):
         target.apply(own, check_each=len(first[source]["members"]) < 500)
         assert target.tables == last[source]
         assert all(c["change"] != "update" or first[source][c["tbl"]][c["row_key"]] != c["row"] for c in own)
+
+
+def test_changes_are_found_once(spark, sf0001, monkeypatch):
+    """The order reads the changes several times, so they are written before."""
+    plans = []
+
+    def seen(changes, *rest):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        return ordered_changes(changes, *rest)
+
+    monkeypatch.setattr(delivery, "ordered_changes", seen)
+    delivery.deliver_changes(spark, sf0001)
+    assert len(plans) == 1 and "Join" not in plans[0]

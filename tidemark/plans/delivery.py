@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dynamic import let
 from tidemark.functions.images import image_map
 from tidemark.operators.as_of import ABSENT
 from tidemark.operators.deliver import ordered_changes
@@ -30,8 +31,8 @@ def changed_rows(t: Tables, tbl: str) -> DataFrame:
     first = snapshot_images(t, tbl).select(*part, F.col("image").alias("_old"))
     columns = t.column_catalog.where(F.col("tbl") == tbl).groupBy("source").agg(F.sort_array(F.collect_set(F.struct("ordinal", "column_name")))["column_name"].alias("names"))
     both = last.join(first, part, "left").join(bounded_broadcast(columns), "source")
-    both = both.withColumns({"_new": image_map("_new"), "_old": image_map("_old")})
-    values = lambda side: F.when(F.col(side).isNotNull(), F.transform("names", lambda n: F.try_element_at(F.col(side), n)))
+    # An image is parsed once, not for each of its columns.
+    values = lambda side: let(image_map(side), lambda m: F.when(m.isNotNull(), F.transform("names", lambda n: F.try_element_at(m, n))))
     both = both.withColumns({"_new": values("_new"), "_old": values("_old")}).where(~F.col("_new").eqNullSafe(F.col("_old")))
     named = lambda side: F.when(F.col(side).isNotNull(), F.map_from_arrays("names", side))
     return both.select("source", F.lit(tbl).alias("tbl"), F.concat_ws("|", *part[1:]).alias("row_key"), named("_old").alias("old"), named("_new").alias("new"), F.col("_new").alias("new_values"))
@@ -43,12 +44,13 @@ def deliver_changes(spark: SparkSession, folder: str) -> DataFrame:
     A loader finds the changes of each source and step in a folder of their own. A change with ``parks``
     set only empties the member's email.
     """
-    t = Tables(spark, folder)
-    changes = reduce(DataFrame.unionByName, [changed_rows(t, tbl) for tbl in PARENTS_FIRST])
+    t, root = Tables(spark, folder), work_folder(spark, "delivery")
+    # Written once, as the order needs them several times.
+    changes = write_table(reduce(DataFrame.unionByName, [changed_rows(t, tbl) for tbl in PARENTS_FIRST]), f"{root}/changes")
     ordered = ordered_changes(changes, PARENTS_FIRST, UNIQUE).drop("old", "new")
     turns = F.array_compact(F.array(
         F.when(F.col("park_step").isNotNull(), F.struct(F.lit(True).alias("parks"), F.col("park_step").alias("at"))),
         F.struct(F.lit(False).alias("parks"), F.col("step").alias("at")),
     ))
-    written = write_table(ordered.select("*", F.inline(turns)), f"{work_folder(spark, 'delivery')}/steps", partition_by=["source", "at"])
+    written = write_table(ordered.select("*", F.inline(turns)), f"{root}/steps", partition_by=["source", "at"])
     return written.where(~F.col("parks")).select("source", "tbl", "row_key", "change", "new_values", "park_step", "step")
