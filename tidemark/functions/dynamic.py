@@ -1,10 +1,12 @@
 """Conversion of text values to column types that are data themselves.
 
 Tables created and altered in the log have types that no plan knows in
-advance, so one expression serves them all. A type is a struct of ``data_type``
-(lower-case name), ``dims`` (the text in its parentheses), ``is_unsigned`` and
-``enum_labels``. Values stay text in the form the source would show: decimals
-with all their places, times as given, bytes in lower-case hex.
+advance, so one expression serves them all. A type is a struct, made by ``kind``,
+of ``data_type`` (lower-case name), ``dims`` (the text in its parentheses),
+``is_unsigned``, ``enum_labels`` and what a plain value looks like. Values stay
+text in the form the source would show: decimals with all their places, times as
+given, bytes in lower-case hex. Most values are plain: they have that form already
+and surely fit, so they skip the conversion.
 """
 
 from __future__ import annotations
@@ -18,6 +20,19 @@ from tidemark.functions.convert import BINARY_TYPES, DATETIME_TYPES, INT_RANGES,
 
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 WIDE = "decimal(38,0)"
+KIND = "struct<data_type:string,dims:string,is_unsigned:boolean,enum_labels:array<string>,form:string,most:bigint,places:int>"
+ANY_LENGTH = 2**31 - 1
+HIGHEST = 2**63 - 1
+DAY = r"[1-9][0-9]{3}-((0[13578]|1[02])-(0[1-9]|[12][0-9]|3[01])|(0[469]|11)-(0[1-9]|[12][0-9]|30)|02-(0[1-9]|1[0-9]|2[0-8]))"
+FORMS = {
+    "whole": r"\A(0|[1-9][0-9]{0,17})\z",
+    "signed": r"\A(0|-?[1-9][0-9]{0,17})\z",
+    "decimal": r"\A(0|-?[1-9][0-9]*)\.[0-9]+\z",
+    "time": rf"\A{DAY} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{{1,6}})?\z",
+    "date": rf"\A{DAY}\z",
+    "hex": r"\A([0-9a-f]{2})*\z",
+}
+"""What plain values of a form look like; ``text`` and ``enum`` have no pattern."""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,9 +59,9 @@ def rounded(text: Column, places: Column) -> Column:
     return let(number, show)
 
 
-def sizes(kind: Column) -> tuple[Column, Column]:
+def sizes(dims: Column) -> tuple[Column, Column]:
     """The two numbers in a type's parentheses; null where missing."""
-    parts = F.split(kind["dims"], ",")
+    parts = F.split(dims, ",")
     return F.get(parts, F.lit(0)).try_cast("int"), F.get(parts, F.lit(1)).try_cast("int")
 
 
@@ -60,12 +75,66 @@ def in_range(number: Column, kind: Column) -> Column:
     return let(F.struct(number.try_cast(WIDE).alias("n"), F.try_element_at(limits, kind["data_type"]).alias("ends")), fits)
 
 
+def kind(data_type: Column, dims: Column, is_unsigned: Column, enum_labels: Column) -> Column:
+    """A type, with the ``form`` of its plain values, the ``most`` they may be (a whole number) or how many characters
+    they may have (others), and their decimal ``places``."""
+    first, second = sizes(dims)
+    unsigned = F.coalesce(is_unsigned, F.lit(False))
+    decimal, precision, places = data_type.isin("decimal", "numeric"), F.coalesce(first, F.lit(10)), F.coalesce(second, F.lit(0))
+    highest = F.lit(None).cast("bigint")
+    for name, (_, signed_max, unsigned_max) in INT_RANGES.items():
+        highest = F.when(data_type == name, F.when(unsigned, min(unsigned_max, HIGHEST)).otherwise(signed_max)).otherwise(highest)
+    bits = F.coalesce(first, F.lit(1))
+    power = lambda base, n: F.pow(F.lit(base), n).cast("bigint") - 1
+    form = (
+        F.when(data_type.isin(*INT_TYPES), F.when(unsigned, "whole").otherwise("signed"))
+        .when(data_type == "bit", "whole")
+        .when(decimal, F.when(places > 0, "decimal").otherwise("signed"))
+        .when(data_type.isin("float", "double", "real", "year"), None)
+        .when(data_type == "date", "date")
+        .when(data_type.isin(*DATETIME_TYPES), "time")
+        .when(data_type.isin(*BINARY_TYPES), "hex")
+        .when(data_type == "enum", "enum")
+        .otherwise("text")
+    )
+    most = (
+        F.when(data_type.isin(*INT_TYPES), highest)
+        .when(data_type == "bit", F.when(bits >= 63, HIGHEST).otherwise(power(2.0, F.least(bits, F.lit(62)))))
+        .when(decimal & (places > 0), F.least(precision, F.lit(36)) + 1)
+        .when(decimal, power(10.0, F.least(precision, F.lit(15))))
+        .when(data_type.isin("char", "varchar"), F.coalesce(first, F.lit(ANY_LENGTH)))
+        .otherwise(ANY_LENGTH)
+    )
+    return F.struct(data_type, dims, unsigned, enum_labels, form, most, places).cast(KIND)
+
+
+def is_plain(text: Column, kind: Column) -> Column:
+    """Whether a text surely fits its type and is shown as it is; nulls are plain."""
+    form, short = kind["form"], F.char_length(text) <= kind["most"]
+    found = F.when(form == "text", short)
+    for name, pattern in FORMS.items():
+        fits = text.rlike(pattern)
+        if name in ("whole", "signed"):
+            fits = fits & F.abs(text.try_cast("bigint")).between(0, kind["most"])
+        elif name == "decimal":
+            fits = short & (F.char_length(text) - F.instr(text, ".") == kind["places"]) & fits
+        found = found.when(form == name, fits)
+    found = found.when(form == "enum", F.array_contains(kind["enum_labels"], text))
+    return F.coalesce(found, text.isNull())
+
+
 def typed(text: Column, kind: Column) -> Column:
-    """``value`` of a text in a type, and the check it fails: ``type``, ``length`` or ``enum``, else null.
+    """``value`` of a text in a type, and the check it fails: ``type``, ``length`` or ``enum``, else null."""
+    as_given = lambda text: F.struct(text.alias("value"), F.lit(None).cast("string").alias("failed"))
+    return let(text, lambda text: F.when(is_plain(text, kind), as_given(text)).otherwise(converted(text, kind)))
+
+
+def converted(text: Column, kind: Column) -> Column:
+    """What ``typed`` says of any text, plain or not.
 
     Shared parts are computed once, which also keeps the plan small.
     """
-    name, (first, second) = kind["data_type"], sizes(kind)
+    name, (first, second) = kind["data_type"], sizes(kind["dims"])
     decimal = name.isin("decimal", "numeric")
     trimmed = F.trim(text)
     numeric = F.when(decimal, trimmed.rlike(NUMBER)).otherwise(trimmed.rlike(r"^[+-]?[0-9]+$"))
@@ -112,7 +181,7 @@ def recast(text: Column, old: Column, kind: Column) -> Column:
     Numbers are rounded half away from zero, text is cut to its length, and
     what the new type cannot hold becomes null.
     """
-    name, (first, _) = kind["data_type"], sizes(kind)
+    name, (first, _) = kind["data_type"], sizes(kind["dims"])
     binary = lambda k: k["data_type"].isin(*BINARY_TYPES)
     shown = F.when(binary(old) & ~binary(kind), F.unhex(text).cast("string")).when(
         ~binary(old) & binary(kind), F.lower(F.hex(F.encode(text, "UTF-8")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.convert import spark_type
 from tidemark.functions.coords import at_or_after, before
-from tidemark.functions.dynamic import let, recast, typed
+from tidemark.functions.dynamic import KIND, is_plain, kind, let, recast, typed
 from tidemark.functions.images import bytes_to_unsigned, hex_lower, image_map
 from tidemark.operators import ddl_log
 from tidemark.operators.events import EVENT_ID, ROW_OPS, bounded_broadcast, needed_image_problem
@@ -32,7 +32,6 @@ from tidemark.session import cut_lineage
 from tidemark.sources.sinks import write_table
 
 TABLE = ["source", "tbl"]
-KIND = "struct<data_type:string,dims:string,is_unsigned:boolean,enum_labels:array<string>>"
 
 
 @dataclass
@@ -61,10 +60,10 @@ def registered_statements(tables: DataFrame, columns: DataFrame) -> DataFrame:
 def plans(versions: DataFrame, windows: DataFrame) -> DataFrame:
     """Per table and schema version: the interval it is in force, the columns to check (``checks``),
     and how the final columns (``finals``) and key parts (``keys``) follow from its values."""
-    kind = F.struct("data_type", "dims", F.coalesce("is_unsigned", F.lit(False)).alias("is_unsigned"), "enum_labels").cast(KIND)
+    declared = kind(*map(F.col, ["data_type", "dims", "is_unsigned", "enum_labels"]))
     live = windows.where(~F.col("dropped")).select(*TABLE, "generation", "key_cols", "f_seq", "f_pos")
     active = F.isnull("f_seq") | before(F.col("from_seq"), F.col("from_pos"), F.col("f_seq"), F.col("f_pos"))
-    found = cut_lineage(versions.join(live, [*TABLE, "generation"]).where(active).withColumn("kind", kind))
+    found = cut_lineage(versions.join(live, [*TABLE, "generation"]).where(active).withColumn("kind", declared))
 
     steps = F.sort_array(F.collect_list(F.struct("version", "kind")))
     changed = lambda x, i: (i > 0) & ~x["kind"].eqNullSafe(F.get("all", i - 1)["kind"])
@@ -93,7 +92,8 @@ def carried(values: Column, c: Column) -> Column:
     given = F.when(c["own_name"].isNotNull(), F.try_element_at(values, c["own_name"])).otherwise(c["default"])
     start = F.struct(typed(given, c["kind"])["value"].alias("value"), c["kind"].cast(KIND).alias("kind"))
     step = lambda now, kind: F.struct(recast(now["value"], now["kind"], kind).alias("value"), kind.cast(KIND).alias("kind"))
-    return F.aggregate(c["steps"], start, step)["value"]
+    # Most values are plain and of an unchanged type, and need no conversion.
+    return F.when((F.size(c["steps"]) == 0) & is_plain(given, c["kind"]), given).otherwise(F.aggregate(c["steps"], start, step)["value"])
 
 
 def failed_checks(values: Column) -> Column:
@@ -104,7 +104,11 @@ def failed_checks(values: Column) -> Column:
         failed = let(typed(F.try_element_at(values, c["column_name"]), c["kind"]), lambda found: F.coalesce(found["failed"], missing(found)))
         return F.struct(c["column_name"].alias("column_name"), failed.alias("failed_check"))
 
-    return F.filter(F.transform("checks", check), lambda c: c["failed_check"].isNotNull())
+    def doubtful(c: Column) -> Column:
+        text = F.try_element_at(values, c["column_name"])
+        return ~is_plain(text, c["kind"]) | (~c["nullable"] & text.isNull())
+
+    return F.filter(F.transform(F.filter("checks", doubtful), check), lambda c: c["failed_check"].isNotNull())
 
 
 def row_key(values: Column) -> Column:
@@ -125,11 +129,11 @@ def dump_image(dump: DataFrame, bit_columns: set[str]) -> Column:
 
 
 def judged(rows: DataFrame, image: str) -> DataFrame:
-    """``rows`` with their image under the columns in force: ``failures`` and ``generic``, the row of the one table replayed."""
+    """``rows`` with their image (parsed as ``_after``) under the columns in force: ``failures`` and ``generic``, the row of the one table replayed."""
     rows = rows.withColumn("_after", image_map(image))
     rows = rows.withColumn("failures", F.when(F.col("_after").isNotNull(), failed_checks(F.col("_after"))))
     generic = F.struct("tbl", row_key(F.col("_after")).alias("key"), "version", "since", F.col(image).alias("image"))
-    return rows.withColumn("generic", F.when(F.col("_after").isNotNull(), generic)).drop("_after")
+    return rows.withColumn("generic", F.when(F.col("_after").isNotNull(), generic))
 
 
 GENERIC = TableShape(("tbl", "key"), (("tbl", "string"), ("key", "string"), ("version", "int"), ("since", "string"), ("image", "string")))
@@ -181,7 +185,7 @@ def judge_events(log: DataFrame, schemas: Schemas) -> DataFrame:
     rows = rows.join(bounded_broadcast(snapshot), TABLE, "left").where(F.isnull("p_seq") | before(F.col("p_seq"), F.col("p_pos"), *now))
     rows = judged(rows, "after").withColumn("_before", image_map("before"))
     old = F.when(F.col("_before").isNotNull(), F.struct("tbl", row_key(F.col("_before")).alias("key")))
-    problem = needed_image_problem(F.col("op"), F.col("before"), F.col("after"))
+    problem = needed_image_problem(F.col("op"), F.col("before"), F.col("after"), F.col("_before").isNotNull(), F.col("_after").isNotNull())
     problem = F.when(problem.isNotNull(), F.array(F.struct(F.lit(None).cast("string").alias("column_name"), problem.alias("failed_check"))))
     failures = F.coalesce(problem, F.when(F.col("op") != "delete", F.col("failures")))
     return rows.select(*EVENT_ID, "tbl", "op", "before", "after", "batch_id", failures.alias("failures"), old.alias("old"), "generic")
@@ -221,7 +225,7 @@ def replay_typed(log: DataFrame, tables: DataFrame, columns: DataFrame, dumps: d
 def final_columns(schemas: Schemas) -> DataFrame:
     """The columns of each table after the last statement."""
     last = schemas.ways.where(F.isnull("to_seq")).select(*TABLE, F.inline("finals"))
-    return last.select(*TABLE, "ordinal", F.col("name").alias("column_name"), "final_kind.*")
+    return last.select(*TABLE, "ordinal", F.col("name").alias("column_name"), *[f"final_kind.{c}" for c in ("data_type", "dims", "is_unsigned", "enum_labels")])
 
 
 def write_typed(replica: TypedReplica, folder: str) -> dict[tuple[str, str], str]:
