@@ -39,3 +39,13 @@ def test_replay_partitions_touches_by_key_and_log_segment(spark, sf001):
     # One exchange, on (source, key, log segment); copy removal needs no other.
     assert len(exchanges) == 1
     assert "source" in exchanges[0] and "_k0" in exchanges[0] and "log_seq" in exchanges[0] and "_seg" in exchanges[0]
+
+
+def test_replay_parses_each_image_once(spark, sf001):
+    from tidemark.operators.replay import to_touches
+    from tidemark.plans.shapes import MEMBERS
+
+    events = spark.read.parquet(f"{sf001}/row_changes.parquet").where("tbl = 'members'")
+    plan = to_touches(events.drop("tbl"), MEMBERS)._jdf.queryExecution().optimizedPlan().toString()
+    # The before image and the after image.
+    assert plan.count("parseJson") == 2

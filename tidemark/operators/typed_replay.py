@@ -93,7 +93,8 @@ def carried(values: Column, c: Column) -> Column:
     start = F.struct(typed(given, c["kind"])["value"].alias("value"), c["kind"].cast(KIND).alias("kind"))
     step = lambda now, kind: F.struct(recast(now["value"], now["kind"], kind).alias("value"), kind.cast(KIND).alias("kind"))
     # Most values are plain and of an unchanged type, and need no conversion.
-    return F.when((F.size(c["steps"]) == 0) & is_plain(given, c["kind"]), given).otherwise(F.aggregate(c["steps"], start, step)["value"])
+    converted = F.aggregate(c["steps"], start, step)["value"]
+    return let(given, lambda text: F.when((F.size(c["steps"]) == 0) & is_plain(text, c["kind"]), text).otherwise(converted))
 
 
 def failed_checks(values: Column) -> Column:
@@ -105,8 +106,7 @@ def failed_checks(values: Column) -> Column:
         return F.struct(c["column_name"].alias("column_name"), failed.alias("failed_check"))
 
     def doubtful(c: Column) -> Column:
-        text = F.try_element_at(values, c["column_name"])
-        return ~is_plain(text, c["kind"]) | (~c["nullable"] & text.isNull())
+        return let(F.try_element_at(values, c["column_name"]), lambda text: ~is_plain(text, c["kind"]) | (~c["nullable"] & text.isNull()))
 
     return F.filter(F.transform(F.filter("checks", doubtful), check), lambda c: c["failed_check"].isNotNull())
 

@@ -3,9 +3,9 @@
 All tables are buckets of one generic table, so one pointer publishes a
 micro-batch for all of them at once. Rows keep the image and schema version they
 were written with; statements are kept beside them. A micro-batch without
-statements rewrites only the buckets it touches. One with statements carries all
-rows to their new keys first, and drops those of tables that it drops, truncates
-or creates anew.
+statements rewrites only the buckets it touches. One with statements first carries
+rows whose key columns it changes to their new keys, and drops those of tables that
+it drops, truncates or creates anew.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tidemark.operators.ddl_log import ddl_events
 from tidemark.operators.events import bounded_broadcast
 from tidemark.operators.replay import replay
 from tidemark.operators.typed_replay import GENERIC, TABLE, Schemas, final_rows, generic_events, judge_events, load_dumps, passed, read_schemas, row_key
+from tidemark.session import cut_lineage
 from tidemark.sources.sinks import write_table
 from tidemark.streaming.replicate import BucketedReplica, coordinates
 from tidemark.streaming.staging import StagingSink
@@ -36,7 +37,7 @@ class AllTablesSink:
         self.replica = BucketedReplica(spark, f"{root}/replica", GENERIC, n_buckets)
         self._schemas: Schemas | None = None
         if self.replica.pointer() is None:
-            self.replica.publish(self.start(self.schemas(-1)), None, {"epoch": -1, "last_coordinates": {}})
+            self.replica.publish(self.start(self.schemas(-1), -1), None, {"epoch": -1, "last_coordinates": {}})
 
     def log(self, epoch: int) -> DataFrame | None:
         """All rows staged up to a micro-batch."""
@@ -45,21 +46,35 @@ class AllTablesSink:
             return None
         return self.staging.staged().join(ledger.where(F.col("epoch") <= epoch).select("batch_id"), "batch_id", "left_semi")
 
+    def read_schemas(self, epoch: int) -> Schemas:
+        """The schemas after a micro-batch."""
+        log, none = self.log(epoch), self.spark.createDataFrame([], "source string, log_seq bigint, log_pos bigint, statement string")
+        return read_schemas(none if log is None else ddl_events(log), self.tables, self.columns)
+
     def schemas(self, epoch: int) -> Schemas:
-        """The schemas after a micro-batch, read anew only when there are new statements."""
+        """The schemas of the published replica, whose last micro-batch is ``epoch``."""
         if self._schemas is None:
-            log, none = self.log(epoch), self.spark.createDataFrame([], "source string, log_seq bigint, log_pos bigint, statement string")
-            self._schemas = read_schemas(none if log is None else ddl_events(log), self.tables, self.columns)
+            self._schemas = self.read_schemas(epoch)
         return self._schemas
 
-    def start(self, schemas: Schemas) -> DataFrame:
-        return load_dumps(schemas, self.dumps, self.columns).where(passed()).select("source", "generic.*")
-
-    def carried(self, schemas: Schemas) -> DataFrame:
-        """The replica's rows under new schemas."""
-        rows = self.replica.rows().withColumn("_v", image_map("image")).join(bounded_broadcast(schemas.active.select(*TABLE, "since")), [*TABLE, "since"])
-        rows = rows.join(bounded_broadcast(schemas.ways.select(*TABLE, "version", "keys")), [*TABLE, "version"])
-        return rows.withColumn("key", row_key(F.col("_v"))).select("source", *GENERIC.names())
+    def start(self, schemas: Schemas, epoch: int) -> DataFrame:
+        # Written before rows are chosen, or Spark would parse an image again for each of its checks.
+        loaded = write_table(load_dumps(schemas, self.dumps, self.columns), f"{self.root}/loaded/epoch={epoch}")
+        return loaded.where(passed()).select("source", "generic.*")
+
+    def carried(self, old: Schemas, new: Schemas) -> DataFrame:
+        """The replica's rows, written under ``old`` schemas, under ``new`` ones."""
+        place = [*TABLE, "version"]
+        known = old.ways.select(*place, F.col("keys").alias("old_keys"))
+        ways = cut_lineage(new.ways.select(*place, "keys").join(known, place, "left").withColumn("same", F.col("keys").eqNullSafe(F.col("old_keys"))))
+        live = bounded_broadcast(new.active.select(*TABLE, "since"))
+        rows = self.replica.rows().join(live, [*TABLE, "since"])
+        kept = rows.join(bounded_broadcast(ways.where("same").select(*place)), place).select("source", *GENERIC.names())
+        changed = ways.where(~F.col("same")).select(*place, "keys")
+        if changed.isEmpty():
+            return kept
+        moved = rows.withColumn("_v", image_map("image")).join(bounded_broadcast(changed), place)
+        return kept.unionByName(moved.withColumn("key", row_key(F.col("_v"))).select("source", *GENERIC.names()))
 
     def replay_epoch(self, staged: DataFrame, epoch: int) -> None:
         """Apply one staged micro-batch and publish all tables together."""
@@ -68,17 +83,17 @@ class AllTablesSink:
         meta = {"epoch": epoch, "last_coordinates": seen | {k: max(v, seen.get(k, v)) for k, v in last.items()}}
         late = any(v < seen.get(k, v) for k, v in first.items())
         altered = not staged.where("op = 'ddl'").isEmpty()
-        if altered or late:
-            self._schemas = None
-        schemas = self.schemas(epoch)
+        old = None if late else self.schemas(self.replica.pointer()["epoch"])
+        schemas = self.read_schemas(epoch) if altered or late else old
         # Changes that come after later ones of their source are replayed from the start.
         log = self.log(epoch) if late else staged
         events = write_table(judge_events(log, schemas), f"{self.root}/events/epoch={epoch}")
         if altered or late:
-            base = self.start(schemas) if late else self.carried(schemas)
+            base = self.start(schemas, epoch) if late else self.carried(old, schemas)
             self.replica.publish(replay(base, generic_events(events), GENERIC).rows, None, meta)
         else:
             self.replica.apply(generic_events(events), meta)
+        self._schemas = schemas
         self.staging.mark_replayed(epoch)
 
     def finish_pending(self) -> None:
