@@ -3,7 +3,7 @@
 All tables are buckets of one generic table, so one pointer publishes a
 micro-batch for all of them at once. Rows keep the image and schema version they
 were written with; statements are kept beside them. A micro-batch without
-statements rewrites only the buckets it touches. One with statements first carries
+statements writes only the keys it changes. One with statements first carries
 rows whose key columns it changes to their new keys, and drops those of tables that
 it drops, truncates or creates anew.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.images import image_map
 from tidemark.operators.ddl_log import ddl_events
 from tidemark.operators.events import bounded_broadcast
-from tidemark.operators.replay import replay
+from tidemark.operators.replay import base_rows, replay
 from tidemark.operators.typed_replay import GENERIC, TABLE, Schemas, final_rows, generic_events, judge_events, load_dumps, passed, read_schemas, row_key
 from tidemark.session import cut_lineage
 from tidemark.sources.sinks import write_table
@@ -37,7 +37,7 @@ class AllTablesSink:
         self.replica = BucketedReplica(spark, f"{root}/replica", GENERIC, n_buckets)
         self._schemas: Schemas | None = None
         if self.replica.pointer() is None:
-            self.replica.publish(self.start(self.schemas(-1), -1), None, {"epoch": -1, "last_coordinates": {}})
+            self.replica.publish(base_rows(self.start(self.schemas(-1), -1), GENERIC), {"epoch": -1, "last_coordinates": {}})
 
     def log(self, epoch: int) -> DataFrame | None:
         """All rows staged up to a micro-batch."""
@@ -90,7 +90,7 @@ class AllTablesSink:
         events = write_table(judge_events(log, schemas), f"{self.root}/events/epoch={epoch}")
         if altered or late:
             base = self.start(schemas, epoch) if late else self.carried(old, schemas)
-            self.replica.publish(replay(base, generic_events(events), GENERIC).rows, None, meta)
+            self.replica.publish(replay(base, generic_events(events), GENERIC).rows, meta)
         else:
             self.replica.apply(generic_events(events), meta)
         self._schemas = schemas
